@@ -11,7 +11,7 @@ a ``PipelineModel``.
 from __future__ import annotations
 
 from pyspark import keyword_only
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -60,3 +60,22 @@ class PopulationScalerModel(Model, _ScalerParams, DefaultParamsReadable, Default
     def stats(self) -> dict[str, tuple[float, float]]:
         return {c: (m, s) for c, m, s in zip(self.getInputCols(), self.getOrDefault(self.means),
                                               self.getOrDefault(self.scales))}
+
+
+class FillMissing(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
+    """Replace null and NaN in the given columns by a constant (0 by
+    default: the mean of a standardised column). Tree learners in MLlib
+    reject NaN features, e.g. the log of an amount at or below -1."""
+
+    value = Param(Params._dummy(), "value", "replacement value", TypeConverters.toFloat)
+
+    @keyword_only
+    def __init__(self, *, inputCols=None, value=0.0):
+        super().__init__()
+        self._setDefault(value=0.0)
+        self._set(**self._input_kwargs)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        v = F.lit(float(self.getOrDefault(self.value)))
+        return dataset.withColumns({
+            c: F.coalesce(F.nanvl(F.col(c).cast("double"), v), v) for c in self.getInputCols()})
