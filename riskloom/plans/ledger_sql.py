@@ -3,12 +3,18 @@ the tables. They restate each job's definition independently of the Spark
 plan and serve as its test oracle. Literals are cast to DOUBLE so that the
 scorecard sums round exactly as the doubles do in Spark."""
 
+
+def is_nan(x: str) -> str:
+    """A NaN test that also catches NaN bit patterns DuckDB's isnan() misses."""
+    return f"(isnan({x}) OR lower(CAST({x} AS VARCHAR)) LIKE '%nan%')"
+
+
 # Distinct ledger rows (re-deliveries are exact copies).
 LEDGER = "(SELECT DISTINCT * FROM bank_txns)"
 
 # Distinct rows with a usable amount, a known type and a 0/1 label.
 VALID = f"""(SELECT * FROM {LEDGER} l
-  WHERE amount IS NOT NULL AND NOT isnan(amount)
+  WHERE amount IS NOT NULL AND NOT {is_nan('amount')}
     AND type IN ('PAYMENT', 'TRANSFER', 'CASH_OUT', 'DEBIT', 'CASH_IN')
     AND isFraud IN (0, 1))"""
 
@@ -41,7 +47,7 @@ def _banded(score: str) -> str:
 
 
 SCORED_VALID = _banded(LIVE_SCORE).format(src=VALID)
-SCORABLE = f"(SELECT * FROM {LEDGER} l WHERE amount IS NOT NULL AND NOT isnan(amount))"
+SCORABLE = f"(SELECT * FROM {LEDGER} l WHERE amount IS NOT NULL AND NOT {is_nan('amount')})"
 # (label, score, pred) under the live rules.
 LSP = f"(SELECT isFraud AS label, p AS score, CAST(is_fraud AS INT) AS pred FROM {SCORED_VALID} x)"
 
@@ -122,7 +128,7 @@ SELECT CAST(step % 24 AS INT) AS hour, count(*) AS txn_count, avg((isFraud = 1):
 FROM r GROUP BY 1"""
 
 CUSTOMER_STATS_SQL = f"""
-WITH r AS (SELECT nameOrig, CASE WHEN NOT isnan(amount) THEN amount END AS a, isFraud
+WITH r AS (SELECT nameOrig, CASE WHEN NOT {is_nan('amount')} THEN amount END AS a, isFraud
            FROM {LEDGER} l WHERE nameOrig IS NOT NULL)
 SELECT nameOrig, count(a) AS txn_count, round_even(sum(a) * 100, 0) / 100 AS total,
        round_even(avg(a) * 100, 0) / 100 AS mean,
@@ -131,7 +137,7 @@ FROM r GROUP BY nameOrig"""
 
 CUSTOMER_ACTIVITY_SQL = f"""
 WITH per AS (SELECT nameOrig, count(*) AS n,
-                    coalesce(sum(CASE WHEN NOT isnan(amount) THEN amount END), 0) AS total
+                    coalesce(sum(CASE WHEN NOT {is_nan('amount')} THEN amount END), 0) AS total
              FROM {LEDGER} l WHERE nameOrig IS NOT NULL GROUP BY nameOrig)
 SELECT count(*) AS n_customers, sum(n)::DOUBLE / count(*) AS mean_txns,
        avg(total) AS mean_total_amount FROM per"""
@@ -139,7 +145,7 @@ SELECT count(*) AS n_customers, sum(n)::DOUBLE / count(*) AS mean_txns,
 TOP_CUSTOMERS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY txn_count DESC, nameOrig) AS INT) AS rank, *
 FROM (SELECT nameOrig, count(*) AS txn_count,
-             sum(CASE WHEN NOT isnan(amount) THEN amount END) AS total_amount
+             sum(CASE WHEN NOT {is_nan('amount')} THEN amount END) AS total_amount
       FROM {LEDGER} l WHERE nameOrig IS NOT NULL GROUP BY nameOrig) p
 ORDER BY txn_count DESC, nameOrig LIMIT 10"""
 
@@ -148,7 +154,7 @@ _NUMERIC = ["step", "amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest
 
 
 def _clean(c: str) -> str:
-    return f"CASE WHEN NOT isnan({c}::DOUBLE) THEN {c}::DOUBLE END"
+    return f"CASE WHEN NOT {is_nan(c + '::DOUBLE')} THEN {c}::DOUBLE END"
 
 
 DESCRIBE_NUMERIC_SQL = " UNION ALL ".join(
@@ -168,7 +174,7 @@ FROM (SELECT CASE WHEN xa IS NOT NULL AND yb IS NOT NULL THEN xa END AS x,
 
 BOX_STATS_SQL = f"""
 WITH v AS (SELECT isFraud, amount FROM {LEDGER} l
-           WHERE isFraud IN (0, 1) AND amount IS NOT NULL AND NOT isnan(amount)),
+           WHERE isFraud IN (0, 1) AND amount IS NOT NULL AND NOT {is_nan('amount')}),
 q AS (SELECT isFraud, quantile_cont(amount, 0.25) AS q1, quantile_cont(amount, 0.5) AS median,
              quantile_cont(amount, 0.75) AS q3 FROM v GROUP BY isFraud)
 SELECT q.isFraud, q1, median, q3,
@@ -181,7 +187,7 @@ MISSING_PROFILE_SQL = f"""
 WITH l AS {LEDGER}, c AS (
 """ + " UNION ALL ".join(
     f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE {c} IS NULL"
-    + (f" OR isnan({c})" if c in ("amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest",
+    + (f" OR {is_nan(c)}" if c in ("amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest",
                                     "newbalanceDest") else "")
     + f") AS missing, count(*) AS n FROM l"
     for c in ["txn_id", "step", "type", "amount", "nameOrig", "oldbalanceOrg", "newbalanceOrig",
