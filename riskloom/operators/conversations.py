@@ -62,14 +62,45 @@ def _turn(role: str, text: Column) -> Column:
     return F.struct(F.lit(role).alias("role"), text.alias("text"))
 
 
+def previous_messages(usable: DataFrame, k: int, buckets: int = 1024) -> DataFrame:
+    """Add ``_prev``: the user's k previous messages (by seq) with replies.
+
+    A window per user would put a very busy user in one task. Instead seq
+    is cut into ``buckets`` equal ranges (seq grows with time, so a busy
+    user spreads over many of them) and the lag window runs per (user,
+    bucket). The first rows of a bucket take their predecessors from a
+    carry: each bucket's last k messages form a small table (at most k rows
+    per bucket) whose per-user window yields the k messages before every
+    bucket, joined back on (user, bucket).
+    """
+    item = F.struct(F.col("seq"), F.col("message").alias("m"), reply(F.col("message")).alias("r"))
+    rng = usable.agg(F.min("seq").alias("_lo"), F.max("seq").alias("_hi"))
+    width = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
+    # one-row broadcast
+    m = usable.crossJoin(F.broadcast(rng)).withColumn(
+        "_b", F.floor((F.col("seq") - F.col("_lo")).cast("double") * F.lit(float(buckets)) / width))
+    w_in = Window.partitionBy("user_id", "_b").orderBy("seq")
+    m = m.withColumn("_item", item).withColumn(
+        "_prev_in", F.collect_list("_item").over(w_in.rowsBetween(-k, -1)))
+    w_tail = Window.partitionBy("user_id", "_b").orderBy(F.col("seq").desc())
+    tails = m.withColumn("_t", F.row_number().over(w_tail)).filter(F.col("_t") <= k)
+    w_carry = Window.partitionBy("user_id").orderBy("_b", "seq")
+    carry = (tails.withColumn("_carry", F.collect_list("_item").over(w_carry.rowsBetween(-k, -1)))
+             .withColumn("_nt", F.count(F.lit(1)).over(Window.partitionBy("user_id", "_b")))
+             .filter(F.col("_t") == F.col("_nt"))
+             .select("user_id", "_b", "_carry"))
+    joined = m.join(carry, ["user_id", "_b"], "left")
+    both = F.concat(F.coalesce(F.col("_carry"), F.array().cast(joined.schema["_prev_in"].dataType)),
+                    F.col("_prev_in"))
+    prev = F.slice(both, F.greatest(F.size(both) - F.lit(k - 1), F.lit(1)), k)
+    return joined.withColumn("_prev", prev).drop("_lo", "_hi", "_b", "_item", "_prev_in", "_carry")
+
+
 def conversation_context(messages: DataFrame, n: int = CONTEXT_TURNS) -> DataFrame:
     """At each user message, the last n turns ending with it as a prompt:
     'User: ' / 'Assistant: ' lines, then a closing 'Assistant:' line."""
     usable = distinct_messages(messages.filter(F.col("message").isNotNull()))
-    back = (n - 1) // 2 + 1
-    w = Window.partitionBy("user_id").orderBy("seq").rowsBetween(-back, -1)
-    prev = F.collect_list(F.struct(F.col("message").alias("m"), reply(F.col("message")).alias("r"))).over(w)
-    with_prev = usable.withColumn("_prev", prev)
+    with_prev = previous_messages(usable, (n - 1) // 2 + 1)
     turns = F.concat(
         F.flatten(F.transform("_prev", lambda p: F.array(_turn("user", p["m"]), _turn("assistant", p["r"])))),
         F.array(_turn("user", F.col("message"))))

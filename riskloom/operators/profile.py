@@ -207,8 +207,16 @@ def correlation_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFr
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Correlation of every ordered pair, the diagonal included."""
-    return correlation_pairs(df, [(a, b) for a in columns for b in columns])
+    """Correlation of every ordered pair, the diagonal included. Each
+    unordered pair is aggregated once and mirrored (the statistic is
+    symmetric), halving the aggregate work of the single pass."""
+    cols = list(columns)
+    half = correlation_pairs(df, [(a, b) for i, a in enumerate(cols) for b in cols[i:]])
+    rows = half.select(F.explode(F.array(
+        F.struct("col_a", "col_b", "corr"),
+        F.when(F.col("col_a") != F.col("col_b"),
+               F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "corr")))).alias("_r"))
+    return rows.filter(F.col("_r").isNotNull()).select("_r.*")
 
 
 def top_correlations(df: DataFrame, label: str, features: Sequence[str], k: int = 10) -> DataFrame:
