@@ -85,9 +85,14 @@ def drop_zero_amounts(df: DataFrame) -> DataFrame:
     return df.filter(~((F.col("amount") == 0) & (F.col("isFraud") == 0)))
 
 
+def log_amount(amount: Column) -> Column:
+    """ln(1 + amount); null at or below -1, where it is undefined."""
+    return F.when(amount > F.lit(-1.0), F.log1p(amount))
+
+
 def amount_features(df: DataFrame, with_sqrt: bool = True) -> DataFrame:
     """amount_log = ln(1 + amount) (null at or below -1) and amount_sqrt."""
-    out = {"amount_log": F.log1p(F.col("amount"))}
+    out = {"amount_log": log_amount(F.col("amount"))}
     if with_sqrt:
         out["amount_sqrt"] = F.sqrt(F.col("amount"))
     return df.withColumns(out)
@@ -210,10 +215,10 @@ def extended_features(df: DataFrame) -> DataFrame:
     """Feature set of the tuned fraud model, from unscaled values."""
     out = time_features(balance_changes(df))
     return out.withColumns({
-        "log_amount": F.log1p(F.col("amount")),
+        "log_amount": log_amount(F.col("amount")),
         "amount_rounded": _flag((F.col("amount") % F.lit(1000.0)) == 0),
-        "balance_ratio_orig": F.col("newbalanceOrig") / (F.col("oldbalanceOrg") + F.lit(1.0)),
-        "balance_ratio_dest": F.col("newbalanceDest") / (F.col("oldbalanceDest") + F.lit(1.0)),
+        "balance_ratio_orig": F.try_divide(F.col("newbalanceOrig"), F.col("oldbalanceOrg") + F.lit(1.0)),
+        "balance_ratio_dest": F.try_divide(F.col("newbalanceDest"), F.col("oldbalanceDest") + F.lit(1.0)),
         **{f"type_{t}": _flag(F.col("type") == F.lit(t)) for t in sorted(TXN_TYPES)}})
 
 

@@ -88,14 +88,31 @@ def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
         "type", "q", "amount", "n")
 
 
-def approx_distinct_payers(spark: SparkSession, root: str) -> DataFrame:
+def approx_distinct_payers(spark: SparkSession, root: str, exact_below: int = 1000) -> DataFrame:
     """Per day of the month: exact row count and HyperLogLog++ estimates of
-    distinct payers and receivers (1% target error)."""
-    rows = _ledger(spark, root, ["step", "nameOrig", "nameDest"]).filter(F.col("step").isNotNull())
-    return (rows.groupBy(F.floor(F.col("step") / 24).cast("int").alias("day"))
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.approx_count_distinct("nameOrig", 0.01).alias("payers"),
-                 F.approx_count_distinct("nameDest", 0.01).alias("receivers")))
+    distinct payers and receivers (1% target error).
+
+    Small counts are where a sketch's collisions show, so days whose
+    estimate is under ``exact_below`` are recounted exactly with a
+    two-level aggregate restricted to those days (one row per day is
+    broadcast to pick them)."""
+    rows = (_ledger(spark, root, ["step", "nameOrig", "nameDest"]).filter(F.col("step").isNotNull())
+            .withColumn("day", F.floor(F.col("step") / 24).cast("int")))
+    est = rows.groupBy("day").agg(F.count(F.lit(1)).alias("rows"),
+                                  F.approx_count_distinct("nameOrig", 0.01).alias("payers_est"),
+                                  F.approx_count_distinct("nameDest", 0.01).alias("receivers_est"))
+    small = est.filter((F.col("payers_est") < exact_below) | (F.col("receivers_est") < exact_below))
+    few = rows.join(F.broadcast(small.select("day")), "day", "left_semi")
+    names = few.select("day", F.explode(F.array(
+        F.struct(F.lit("p").alias("k"), F.col("nameOrig").alias("v")),
+        F.struct(F.lit("r").alias("k"), F.col("nameDest").alias("v")))).alias("_s")).select(
+        "day", "_s.k", "_s.v").filter(F.col("v").isNotNull()).distinct()
+    exact = names.groupBy("day").agg(F.count_if(F.col("k") == "p").alias("payers_exact"),
+                                     F.count_if(F.col("k") == "r").alias("receivers_exact"))
+    out = est.join(exact, "day", "left")
+    return out.select("day", "rows",
+                      F.coalesce("payers_exact", "payers_est").alias("payers"),
+                      F.coalesce("receivers_exact", "receivers_est").alias("receivers"))
 
 
 def ledger_stats(spark: SparkSession, root: str) -> DataFrame:
