@@ -195,3 +195,91 @@ WITH l AS {LEDGER}, c AS (
               "received_at"]) + """)
 SELECT CAST(row_number() OVER (ORDER BY missing DESC, "column") AS INT) AS rank, "column", missing,
        100.0 * missing / n AS pct FROM c WHERE missing > 0"""
+
+_TYPES = "('PAYMENT', 'TRANSFER', 'CASH_OUT', 'DEBIT', 'CASH_IN')"
+
+VALIDATE_TRANSACTIONS_SQL = f"""
+SELECT * FROM (VALUES
+  (1, 'columns_present', 0::BIGINT),
+  (2, 'amount_numeric', 0::BIGINT),
+  (3, 'amount_not_null', (SELECT count(*) FROM bank_txns WHERE amount IS NULL OR {is_nan('amount')})),
+  (4, 'type_valid', (SELECT count(*) FROM bank_txns WHERE type IS NULL OR type NOT IN {_TYPES})),
+  (5, 'label_valid', (SELECT count(*) FROM bank_txns WHERE isFraud IS NULL OR isFraud NOT IN (0, 1)))
+) t(position, "check", failed)"""
+VALIDATE_TRANSACTIONS_SQL = f"SELECT position, \"check\", failed, failed = 0 AS passed FROM ({VALIDATE_TRANSACTIONS_SQL}) v"
+
+CREDIT_FEATURES_SQL = f"""
+WITH per AS (
+  SELECT nameOrig, count(*) AS amount_count,
+         round_even(sum(amount) * 10000, 0) / 10000 AS amount_sum,
+         round_even(avg(amount) * 10000, 0) / 10000 AS amount_mean,
+         round_even(coalesce(stddev_samp(amount), 0) * 10000, 0) / 10000 AS amount_std,
+         min(step) AS step_min, max(step) AS step_max, sum(isFraud) AS fraud_sum
+  FROM {VALID} v WHERE nameOrig IS NOT NULL AND step IS NOT NULL GROUP BY nameOrig)
+SELECT nameOrig, amount_count, amount_sum, amount_mean, amount_std, step_min, step_max, fraud_sum,
+       (step_max - step_min) / 24.0 + 1 AS days_active,
+       amount_count / ((step_max - step_min) / 24.0 + 1) AS daily_transaction_count,
+       amount_sum / ((step_max - step_min) / 24.0 + 1) AS daily_amount_avg,
+       CASE WHEN fraud_sum > 0 THEN 1 ELSE 0 END AS has_fraud_history
+FROM per"""
+
+CREDIT_LABELS_SQL = f"""
+WITH f AS ({CREDIT_FEATURES_SQL}), p AS (SELECT quantile_cont(daily_amount_avg, 0.75) AS p75 FROM f)
+SELECT nameOrig, daily_amount_avg, daily_transaction_count, has_fraud_history,
+       CASE WHEN (daily_amount_avg >= p75 AND daily_transaction_count > 10) OR has_fraud_history = 1
+            THEN 1 ELSE 0 END AS credit_risk
+FROM f, p"""
+
+ROLLING_COUNT_SQL = f"""
+WITH r AS (SELECT txn_id, nameOrig, step FROM {LEDGER} l WHERE nameOrig IS NOT NULL AND step IS NOT NULL)
+SELECT txn_id, nameOrig, step,
+       count(*) OVER (PARTITION BY nameOrig ORDER BY step RANGE BETWEEN 23 PRECEDING AND CURRENT ROW) AS rolling_count
+FROM r"""
+
+TYPE_FLAGS = ", ".join(
+    f"CASE WHEN type = '{t}' THEN 1 ELSE 0 END AS type_{t}"
+    for t in ["CASH_IN", "CASH_OUT", "DEBIT", "PAYMENT", "TRANSFER"])
+
+FRAUD_FEATURE_FRAME_SQL = f"""
+WITH v AS (SELECT * FROM {VALID} x),
+rc AS (SELECT txn_id, count(*) OVER (PARTITION BY nameOrig ORDER BY step
+                                     RANGE BETWEEN 23 PRECEDING AND CURRENT ROW) AS rolling_count
+       FROM v WHERE nameOrig IS NOT NULL AND step IS NOT NULL)
+SELECT v.txn_id, amount, CASE WHEN amount > -1 THEN ln(1 + amount) END AS log_amount,
+       CAST(CASE WHEN fmod(amount, 1000) = 0 THEN 1 ELSE 0 END AS INT) AS amount_rounded,
+       CAST(((step % 24) + 24) % 24 AS INT) AS hour, CAST(floor(step / 24) AS INT) AS day, step,
+       newbalanceOrig - oldbalanceOrg AS balance_change_orig,
+       newbalanceOrig / (oldbalanceOrg + 1) AS balance_ratio_orig,
+       newbalanceDest - oldbalanceDest AS balance_change_dest,
+       newbalanceDest / (oldbalanceDest + 1) AS balance_ratio_dest,
+       rc.rolling_count, {TYPE_FLAGS},
+       oldbalanceOrg, newbalanceOrig, oldbalanceDest, newbalanceDest
+FROM v LEFT JOIN rc USING (txn_id)"""
+
+LOAD_TRANSACTIONS_SQL = f"""
+SELECT txn_id, step, type AS transaction_type, amount, nameOrig AS name_orig,
+       oldbalanceOrg AS old_balance_orig, newbalanceOrig AS new_balance_orig, nameDest AS name_dest,
+       oldbalanceDest AS old_balance_dest, newbalanceDest AS new_balance_dest,
+       isFraud = 1 AS is_fraud, false AS is_flagged_fraud,
+       CASE WHEN amount > -1 THEN ln(1 + amount) END AS amount_log,
+       oldbalanceOrg - newbalanceOrig AS balance_diff_orig,
+       newbalanceDest - oldbalanceDest AS balance_diff_dest,
+       fmod(amount, 1000) = 0 AS is_round_amount,
+       type IN ('TRANSFER', 'CASH_OUT') AS is_transfer_or_cash_out,
+       oldbalanceOrg = 0 AS orig_balance_zero, oldbalanceDest = 0 AS dest_balance_zero
+FROM {VALID} v"""
+
+INGEST_TRANSACTIONS_SQL = f"SELECT * FROM {VALID} v"
+
+AMOUNT_HISTOGRAM_SQL = f"""
+WITH v AS (SELECT amount, isFraud FROM {LEDGER} l WHERE amount IS NOT NULL AND NOT {is_nan('amount')}),
+r AS (SELECT CASE WHEN min(amount) = max(amount) THEN min(amount) - 0.5 ELSE min(amount) END AS lo,
+             CASE WHEN min(amount) = max(amount) THEN max(amount) + 0.5 ELSE max(amount) END AS hi FROM v),
+b AS (SELECT isFraud, CAST(least(floor((amount - lo) / ((hi - lo) / 50)), 49) AS INT) AS bin FROM v, r),
+t AS (SELECT 'all' AS label, bin FROM b UNION ALL
+      SELECT CAST(isFraud AS VARCHAR), bin FROM b WHERE isFraud IN (0, 1)),
+grid AS (SELECT l.label, g.bin FROM (VALUES ('all'), ('0'), ('1')) l(label), range(0, 50) g(bin))
+SELECT grid.label, CAST(grid.bin AS INT) AS bin, lo + grid.bin * ((hi - lo) / 50) AS lower,
+       lo + (grid.bin + 1) * ((hi - lo) / 50) AS upper,
+       (SELECT count(*) FROM t WHERE t.label = grid.label AND t.bin = grid.bin) AS count
+FROM grid, r"""

@@ -1,3 +1,4 @@
+import datetime
 import math
 import os
 
@@ -39,6 +40,10 @@ def duck(sf001):
 def _norm(v):
     if isinstance(v, float):
         return v
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if hasattr(v, "tolist"):
         return v.tolist()
     return v
@@ -68,6 +73,7 @@ def same_value(a, b, rel=1e-9, abs_tol=1e-9):
             return True
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
     if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        a, b = [_norm(x) for x in a], [_norm(x) for x in b]
         return len(a) == len(b) and all(same_value(x, y, rel, abs_tol) for x, y in zip(a, b))
     return a == b
 

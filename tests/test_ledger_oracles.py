@@ -2,7 +2,9 @@
 
 import pytest
 
-from riskloom.plans import fraud_rules, ledger_profile, ledger_sql, rule_evaluation
+from riskloom.plans import (customer_sql, customers, fraud_rules, ledger_profile, ledger_sql,
+                           monitoring, preparation, rule_evaluation)
+from riskloom.streaming import jobs as streaming_jobs
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -26,6 +28,24 @@ CASES = [
     (ledger_profile.correlation_matrix, ledger_sql.CORRELATION_MATRIX_SQL),
     (ledger_profile.box_stats, ledger_sql.BOX_STATS_SQL),
     (ledger_profile.missing_profile, ledger_sql.MISSING_PROFILE_SQL),
+    (ledger_profile.amount_histogram, ledger_sql.AMOUNT_HISTOGRAM_SQL),
+    (preparation.validate_transactions, ledger_sql.VALIDATE_TRANSACTIONS_SQL),
+    (preparation.credit_features, ledger_sql.CREDIT_FEATURES_SQL),
+    (preparation.credit_labels, ledger_sql.CREDIT_LABELS_SQL),
+    (preparation.rolling_count, ledger_sql.ROLLING_COUNT_SQL),
+    (preparation.fraud_feature_frame, ledger_sql.FRAUD_FEATURE_FRAME_SQL),
+    (preparation.load_transactions, ledger_sql.LOAD_TRANSACTIONS_SQL),
+    (preparation.ingest_transactions, ledger_sql.INGEST_TRANSACTIONS_SQL),
+    (customers.latest_assessments, customer_sql.LATEST_ASSESSMENTS_SQL),
+    (customers.recent_records, customer_sql.RECENT_RECORDS_SQL),
+    (customers.recommend_credit, customer_sql.RECOMMEND_CREDIT_SQL),
+    (customers.audit_access_attempts, customer_sql.AUDIT_ACCESS_ATTEMPTS_SQL),
+    (customers.update_last_login, customer_sql.UPDATE_LAST_LOGIN_SQL),
+    (monitoring.trim_history, customer_sql.TRIM_HISTORY_SQL),
+    (monitoring.classify_intent, customer_sql.CLASSIFY_INTENT_SQL),
+    (monitoring.service_health, customer_sql.SERVICE_HEALTH_SQL),
+    (monitoring.request_rates, customer_sql.REQUEST_RATES_SQL),
+    (streaming_jobs.request_totals, customer_sql.REQUEST_TOTALS_SQL),
 ]
 
 
