@@ -170,3 +170,33 @@ def calibration_error(df: DataFrame, bins: int = 10, by: Sequence[str] = ()) ->
     curve = calibration_curve(df, bins, by)
     gap = F.col("rows").cast("double") * F.abs(F.col("mean_score") - F.col("positive_share"))
     return curve.groupBy(*by).agg((F.sum(gap) / F.sum("rows")).alias("ece"))
+
+
+def summary_from_score_counts(df: DataFrame, by: Sequence[str], threshold: float = 0.5) -> DataFrame:
+    """Class-1 precision, recall and F1, AUC (ties half) and Brier score per
+    group from one pass: rows are first reduced to counts per (group,
+    score, label), a table as small as the number of distinct scores, and
+    every metric is derived from that table."""
+    counts = df.groupBy(*by, "score").agg(
+        F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
+    cum = descending_cumulative(counts, "score", ["pos", "neg"], group_cols=by)
+    flagged = F.col("score") > F.lit(threshold)
+    sq1 = F.pow(F.col("score") - F.lit(1.0), 2)
+    sq0 = F.pow(F.col("score"), 2)
+    agg = cum.groupBy(*by).agg(
+        F.sum(F.when(flagged, F.col("pos"))).alias("tp"),
+        F.sum(F.when(flagged, F.col("neg"))).alias("fp"),
+        F.sum(F.when(~flagged, F.col("pos"))).alias("fn"),
+        F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),
+        F.sum(F.col("neg").cast("double") * ((F.col("cum_pos") - F.col("pos")).cast("double")
+                                             + F.col("pos") / F.lit(2.0))).alias("_u"),
+        F.sum(F.col("pos") * sq1 + F.col("neg") * sq0).alias("_sq"))
+    tp, fp, fn = (F.coalesce(F.col(c), F.lit(0)) for c in ("tp", "fp", "fn"))
+    p = _zero_ratio(tp, tp + fp)
+    r = _zero_ratio(tp, tp + fn)
+    n = (F.col("n_pos") + F.col("n_neg")).cast("double")
+    auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
+                 F.col("_u") / (F.col("n_pos").cast("double") * F.col("n_neg").cast("double")))
+    return agg.select(*by, p.alias("precision"), r.alias("recall"),
+                      _zero_ratio(F.lit(2.0) * p * r, p + r).alias("f1"), auc.alias("auc"),
+                      F.try_divide(F.col("_sq"), n).alias("brier"))

@@ -283,3 +283,23 @@ SELECT grid.label, CAST(grid.bin AS INT) AS bin, lo + grid.bin * ((hi - lo) / 50
        lo + (grid.bin + 1) * ((hi - lo) / 50) AS upper,
        (SELECT count(*) FROM t WHERE t.label = grid.label AND t.bin = grid.bin) AS count
 FROM grid, r"""
+
+COMPARE_FRAUD_RULES_SQL = f"""
+WITH s AS (SELECT 'live' AS scorecard, isFraud AS label, {LIVE_SCORE} AS score FROM {VALID} v
+           UNION ALL
+           SELECT 'audit', isFraud, {AUDIT_SCORE} FROM {VALID} v),
+per AS (SELECT scorecard, score, count(*) FILTER (WHERE label = 1) AS pos,
+               count(*) FILTER (WHERE label = 0) AS neg FROM s GROUP BY scorecard, score),
+cum AS (SELECT *, sum(pos) OVER (PARTITION BY scorecard ORDER BY score DESC) - pos AS above FROM per),
+auc AS (SELECT scorecard, sum(neg * (above + pos / 2.0)) / (sum(pos)::DOUBLE * sum(neg)) AS auc
+        FROM cum GROUP BY scorecard),
+m AS (SELECT scorecard,
+             count(*) FILTER (WHERE label = 1 AND score > 0.5) AS tp,
+             count(*) FILTER (WHERE label = 0 AND score > 0.5) AS fp,
+             count(*) FILTER (WHERE label = 1 AND score <= 0.5) AS fn,
+             avg((score - label) * (score - label)) AS brier FROM s GROUP BY scorecard)
+SELECT m.scorecard,
+       coalesce(tp::DOUBLE / nullif(tp + fp, 0), 0) AS precision,
+       coalesce(tp::DOUBLE / nullif(tp + fn, 0), 0) AS recall,
+       coalesce(2 * tp::DOUBLE / nullif(2 * tp + fp + fn, 0), 0) AS f1, auc.auc, brier
+FROM m JOIN auc USING (scorecard)"""

@@ -48,10 +48,5 @@ def compare_fraud_rules(spark: SparkSession, root: str) -> DataFrame:
     both = rows.select("txn_id", F.col("isFraud").alias("label"), F.inline(F.array(
         F.struct(F.lit("live").alias("scorecard"), live.alias("score")),
         F.struct(F.lit("audit").alias("scorecard"), audit.alias("score")))))
-    both = both.withColumn("pred", (F.col("score") > F.lit(0.5)).cast("int"))
-    by = ["scorecard"]
-    metrics = evaluate.positive_class_metrics(both, by)
-    auc = evaluate.roc_auc(both, by).select("scorecard", "auc")
-    brier = evaluate.probability_losses(both, by).select("scorecard", "brier")
-    return (metrics.join(auc, "scorecard").join(brier, "scorecard")
-            .select("scorecard", "precision", "recall", "f1", "auc", "brier"))
+    return evaluate.summary_from_score_counts(both, ["scorecard"]).select(
+        "scorecard", "precision", "recall", "f1", "auc", "brier")

@@ -16,6 +16,7 @@ CASES = [
     (rule_evaluation.probability_losses, ledger_sql.PROBABILITY_LOSSES_SQL),
     (rule_evaluation.calibration_curve, ledger_sql.CALIBRATION_CURVE_SQL),
     (rule_evaluation.calibration_error, ledger_sql.CALIBRATION_ERROR_SQL),
+    (rule_evaluation.compare_fraud_rules, ledger_sql.COMPARE_FRAUD_RULES_SQL),
     (ledger_profile.class_balance, ledger_sql.CLASS_BALANCE_SQL),
     (ledger_profile.type_distribution, ledger_sql.TYPE_DISTRIBUTION_SQL),
     (ledger_profile.fraud_by_type, ledger_sql.FRAUD_BY_TYPE_SQL),
