@@ -211,6 +211,8 @@ def assess_customers(spark: SparkSession, root: str, target: str | None = None)
           ["risk_score", "band", "action", "contributions", "assessment_note"]],
         *[F.col(c) for c in customers.ASSESSMENT_INPUTS],
         *[F.col(c) for c in requests.CREDENTIALS])
+    # Reused by three writes; kept in executor storage for this job only.
+    result = result.persist()
     created = result.filter(F.col("status") == "created")
     insert_new(customers.new_profiles(created, profiles), os.path.join(target, "customer_profiles"),
                ["customer_id"])
@@ -222,5 +224,8 @@ def assess_customers(spark: SparkSession, root: str, target: str | None = None)
         F.col("assessment_note").alias("assessment_notes"),
         F.col("action").alias("recommendation"), F.col("received_at").alias("created_at"))
     insert_new(log, os.path.join(target, "credit_assessments"), ["request_id"])
-    return result.select("request_id", "customer_id", "status", "risk_score", "band", "action",
-                         "contributions")
+    decisions = os.path.join(target, "decisions")
+    result.select("request_id", "customer_id", "status", "risk_score", "band", "action",
+                  "contributions").write.mode("overwrite").parquet(decisions)
+    result.unpersist()
+    return spark.read.parquet(decisions)
