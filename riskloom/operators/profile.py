@@ -122,9 +122,14 @@ def histogram(df: DataFrame, col: str, bins: int = 50, by: str | None = None,
                      F.when(same, F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"))
     rng = rng.withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
     # min and max: a one-row broadcast
-    binned = vals.crossJoin(F.broadcast(rng)).withColumn(
-        "bin", F.least(F.floor((F.col("_v") - F.col("_lo")) / F.col("_w")).cast("int"),
-                       F.lit(bins - 1)))
+    raw = F.least(F.floor((F.col("_v") - F.col("_lo")) / F.col("_w")).cast("int"), F.lit(bins - 1))
+    lower = F.col("_lo") + F.col("_b0") * F.col("_w")
+    upper = F.col("_lo") + (F.col("_b0") + 1) * F.col("_w")
+    # the division can round across an edge; settle on the edges themselves
+    binned = (vals.crossJoin(F.broadcast(rng)).withColumn("_b0", raw)
+              .withColumn("bin", F.when(F.col("_v") < lower, F.col("_b0") - 1)
+                          .when((F.col("_v") >= upper) & (F.col("_b0") < bins - 1), F.col("_b0") + 1)
+                          .otherwise(F.col("_b0"))))
     labels = [("all", F.lit(True))]
     if by:
         labels += [(str(v), F.col(by) == F.lit(v)) for v in by_values]
