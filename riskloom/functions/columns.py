@@ -25,3 +25,15 @@ def round_half_even(col: Column, places: int) -> Column:
     and scale back."""
     scale = F.lit(float(10 ** places))
     return F.rint(col * scale) / scale
+
+
+def utc_text(ts: Column, fmt: str, session_tz: str | None) -> Column:
+    """Format a timestamp as UTC wall-clock text whatever the session time
+    zone (``date_format`` renders in the session zone)."""
+    if session_tz in (None, "UTC", "Etc/UTC", "GMT", "Z", "+00:00"):
+        return F.date_format(ts, fmt)
+    return F.date_format(F.to_utc_timestamp(ts, session_tz), fmt)
+
+
+def session_tz(df) -> str:
+    return df.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")

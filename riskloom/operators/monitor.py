@@ -11,6 +11,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import session_tz, utc_text
+
 # ISO-8601 time (',' or '.' fractions, 'T' or space, optional zone), an
 # upper-case log level and the rest of the line, separated by ' - '.
 ISO_TIME = r"\d{4}-\d{2}-\d{2}[T ]\d{2}:?\d{2}(?::?\d{2}(?:[.,]\d+)?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?"
@@ -32,10 +34,12 @@ LATENCY_BOUNDS = [0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1.0, 2.
 
 
 def parse_time(text: Column) -> Column:
-    """ISO-8601 text to a UTC timestamp; null when absent or unparseable."""
+    """ISO-8601 text to a timestamp, read as UTC when it names no zone;
+    null when absent or unparseable."""
     norm = F.regexp_replace(F.regexp_replace(text, ",", "."), r"^(\d{4}-\d{2}-\d{2}) ", "$1T")
     norm = F.regexp_replace(norm, r"([+-]\d{2})(\d{2})$", "$1:$2")
-    return F.try_to_timestamp(norm)
+    zoned = F.when(norm.rlike(r"(Z|[+-]\d{2}:\d{2}|[+-]\d{2})$"), norm).otherwise(F.concat(norm, F.lit("Z")))
+    return F.try_to_timestamp(zoned)
 
 
 def parse_logs(lines: DataFrame) -> DataFrame:
@@ -83,7 +87,8 @@ def tag_logs(parsed: DataFrame, application: str = DEFAULT_APPLICATION,
 
 def event_day(parsed: DataFrame) -> DataFrame:
     """UTC day of the event time, or of the read time when unparsed."""
-    return parsed.withColumn("day", F.date_format(F.coalesce("event_time", "read_at"), "yyyy-MM-dd"))
+    return parsed.withColumn("day", utc_text(F.coalesce("event_time", "read_at"), "yyyy-MM-dd",
+                                             session_tz(parsed)))
 
 
 # Alert thresholds (yellow, red) of the running totals per endpoint.

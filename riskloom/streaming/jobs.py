@@ -18,13 +18,12 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from riskloom.operators import conversations, monitor, requests
 from riskloom.plans.customers import fraud_prediction_rows
 from riskloom.session import workspace
-from riskloom.sources.sinks import insert_new
 from riskloom.sources.tables import SCHEMAS, table_path
 from riskloom.streaming.sinks import latest_versions, run_available, versioned_writer
 
 
 # Version of the checkpoint and output layout of these jobs.
-STREAM_LAYOUT = "stream-v3"
+STREAM_LAYOUT = "stream-v4"
 
 
 def read_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -46,16 +45,20 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def score_fraud_stream(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True):
-    """Score arriving fraud requests and insert them into the prediction
-    log keyed by request id; rejected requests go to an error table."""
+    """Score arriving fraud requests into the prediction log; rejected
+    requests go to an error table. Each micro-batch writes its own
+    ``batch=<id>`` folder with overwrite, so a replayed batch replaces its
+    earlier attempt and the file source's checkpointed offsets hand every
+    request to exactly one batch: no history is re-read per batch."""
     coerced = requests.coerce_fraud_requests(stream)
+    log_writer = versioned_writer(os.path.join(target, "fraud_predictions"))
+    error_writer = versioned_writer(os.path.join(target, "rejected_requests"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        insert_new(fraud_prediction_rows(batch), os.path.join(target, "fraud_predictions"),
-                   ["request_id"])
-        insert_new(batch.filter(F.col("error").isNotNull()).select("request_id", "received_at", "error"),
-                   os.path.join(target, "rejected_requests"), ["request_id"])
+        log_writer(fraud_prediction_rows(batch), batch_id)
+        error_writer(batch.filter(F.col("error").isNotNull()).select("request_id", "received_at", "error"),
+                     batch_id)
         batch.unpersist()
 
     writer = coerced.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
