@@ -276,3 +276,14 @@ def tune_fraud_model(spark: SparkSession, root: str, n_trials: int = 3,
         "feature_sampling double, validation_auc double, fit_seconds double, best boolean")
     out.write.mode("overwrite").parquet(os.path.join(base, "trials"))
     return spark.read.parquet(os.path.join(base, "trials"))
+
+
+def model_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The model metrics table: one row per model and version, measured on
+    held-out rows when the fraud and credit models are trained."""
+    fraud_artifacts(spark, root)
+    credit_artifacts(spark, root)
+    base = workspace(spark, "model_metrics", root)
+    return spark.read.parquet(os.path.join(base, "table")).select(
+        "model_name", "model_version", "auc_score", "accuracy", "precision", "recall", "f1_score",
+        "training_data_size", "feature_count", "training_time_seconds")

@@ -36,3 +36,15 @@ def test_conversation_state_equals_batch_history(spark, sf001):
     s = {(r["user_id"], r["i"] * 2 + 1, r["text"]) for r in streamed.collect()}
     b = {(r["user_id"], r["turn_no"], r["text"]) for r in batch.collect()}
     assert s == b
+
+
+def test_rate_stream_equals_batch(spark, sf001):
+    from riskloom.operators import monitor
+    out = tempfile.mkdtemp(prefix="riskloom-rates-")
+    run_available(jobs.rates_stream(jobs.read_stream(spark, sf001, "api_logs"), os.path.join(out, "r"),
+                                    os.path.join(out, "_ck")))
+    streamed = latest_versions(spark, os.path.join(out, "r"), ["window_start", "endpoint"])
+    batch = monitor.request_rates(read_table(spark, sf001, "api_logs"))
+    cols = ["window_start", "endpoint", "requests", "errors", "colour"]
+    assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
+    assert batch.select(*cols).exceptAll(streamed.select(*cols)).count() == 0
