@@ -37,3 +37,14 @@ def utc_text(ts: Column, fmt: str, session_tz: str | None) -> Column:
 
 def session_tz(df) -> str:
     return df.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
+
+
+def materialize(df):
+    """Cut the lineage of a frame that several passes read: write it once
+    to the reliable checkpoint folder (``spark.checkpoint.dir``) and read
+    the copy back, so upstream scans and shuffles (such as deduplicating
+    the ledger) run once instead of once per pass, and a lost executor
+    re-reads files instead of recomputing the whole lineage."""
+    from riskloom.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -16,12 +16,15 @@ from typing import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import materialize
+
 # A target: (label, approximate fraction of n, 0-based rank as a function of n).
 Target = tuple[float, float, Callable[[Column], Column]]
 
 
 def order_statistics(df: DataFrame, columns: Sequence[str], targets: Sequence[Target],
-                     by: Sequence[str] = (), accuracy: int = 100_000) -> DataFrame:
+                     by: Sequence[str] = (), accuracy: int = 100_000,
+                     materialize_input: bool = True) -> DataFrame:
     """Rows (by..., column, q, n, rank, v0, v1): the values of 0-based rank
     ``rank`` and ``rank + 1`` (null past the end) of each column per group.
 
@@ -30,6 +33,10 @@ def order_statistics(df: DataFrame, columns: Sequence[str], targets: Sequence[Ta
     broadcast.
     """
     by = list(by)
+    # Three passes read the values: narrow them and read them from a copy.
+    df = df.select(*by, *columns)
+    if materialize_input:
+        df = materialize(df)
     eps = 3.0 / accuracy
     lo_p = [max(0.0, frac - eps) for _, frac, _ in targets]
     hi_p = [min(1.0, frac + eps) for _, frac, _ in targets]
@@ -83,11 +90,12 @@ def order_statistics(df: DataFrame, columns: Sequence[str], targets: Sequence[Ta
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], qs: Sequence[float],
-                    by: Sequence[str] = (), accuracy: int = 100_000) -> DataFrame:
+                    by: Sequence[str] = (), accuracy: int = 100_000,
+                    materialize_input: bool = True) -> DataFrame:
     """Rows (by..., column, q, n, value): linearly interpolated quantiles
     at position q * (n - 1), 0-based, between neighbouring order statistics."""
     targets = [(q, q, (lambda n, q=q: F.floor(F.lit(float(q)) * (n - F.lit(1))))) for q in qs]
-    stats = order_statistics(df, columns, targets, by, accuracy)
+    stats = order_statistics(df, columns, targets, by, accuracy, materialize_input)
     pos = F.lit(1.0) * F.col("q") * (F.col("n") - F.lit(1))
     frac = pos - F.floor(pos)
     v1 = F.coalesce(F.col("v1"), F.col("v0"))

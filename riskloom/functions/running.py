@@ -15,6 +15,8 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import materialize
+
 
 def descending_cumulative(df: DataFrame, order_col: str, sum_cols: Sequence[str],
                           group_cols: Sequence[str] = (), buckets: int = 64,
@@ -22,6 +24,8 @@ def descending_cumulative(df: DataFrame, order_col: str, sum_cols: Sequence[str]
     """Add ``cum_<c>`` = sum of ``c`` over rows of the same group whose
     ``order_col`` is greater than or equal to this row's (inclusive)."""
     g = list(group_cols)
+    # bounds, totals and the windows each read the input: read it once
+    df = materialize(df)
     splits = [i / buckets for i in range(1, buckets)]
     bounds = df.agg(F.percentile_approx(order_col, splits, 10000).alias("_bounds"))
     # One-row table: a broadcast cross join with a proven size of one row.

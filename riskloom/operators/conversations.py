@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import materialize
 from riskloom.functions.text import contains_any
 
 # Intent keyword groups, tested in this order on the lower-cased message;
@@ -80,8 +81,8 @@ def previous_messages(usable: DataFrame, k: int, buckets: int = 1024) -> DataFra
     m = usable.crossJoin(F.broadcast(rng)).withColumn(
         "_b", F.floor((F.col("seq") - F.col("_lo")).cast("double") * F.lit(float(buckets)) / width))
     w_in = Window.partitionBy("user_id", "_b").orderBy("seq")
-    m = m.withColumn("_item", item).withColumn(
-        "_prev_in", F.collect_list("_item").over(w_in.rowsBetween(-k, -1)))
+    m = materialize(m.withColumn("_item", item).withColumn(
+        "_prev_in", F.collect_list("_item").over(w_in.rowsBetween(-k, -1))))
     w_tail = Window.partitionBy("user_id", "_b").orderBy(F.col("seq").desc())
     tails = m.withColumn("_t", F.row_number().over(w_tail)).filter(F.col("_t") <= k)
     w_carry = Window.partitionBy("user_id").orderBy("_b", "seq")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.functions.columns import round_half_even, stack_rows
+from riskloom.functions.columns import materialize, round_half_even, stack_rows
 from riskloom.functions.quantiles import exact_quantiles
 
 
@@ -149,8 +149,8 @@ def histogram(df: DataFrame, col: str, bins: int = 50, by: str | None = None,
 
 def box_stats(df: DataFrame, col: str, by: str) -> DataFrame:
     """Quartiles, whiskers within 1.5 IQR, and outlier count per class."""
-    vals = df.select(F.col(by), _value(df, col).alias(col)).filter(F.col(col).isNotNull())
-    q = exact_quantiles(vals, [col], [0.25, 0.5, 0.75], by=[by])
+    vals = materialize(df.select(F.col(by), _value(df, col).alias(col)).filter(F.col(col).isNotNull()))
+    q = exact_quantiles(vals, [col], [0.25, 0.5, 0.75], by=[by], materialize_input=False)
     qw = q.groupBy(by).agg(*[F.max(F.when(F.col("q") == p, F.col("value"))).alias(n)
                              for p, n in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))])
     qw = qw.withColumn("iqr", F.col("q3") - F.col("q1")).withColumns({
