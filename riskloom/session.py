@@ -8,6 +8,8 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+from riskloom import __version__
+
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -54,7 +56,9 @@ def workspace(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable output folder for ``job`` over the given input locations.
 
     The same job over the same inputs always maps to the same folder, which
-    is what makes reruns and restarts idempotent.
+    is what makes reruns and restarts idempotent. The library version is
+    part of the key, so a release that changes what a job writes starts
+    from fresh folders instead of merging into an older layout.
     """
-    key = hashlib.sha1("\x1f".join(inputs).encode("utf-8")).hexdigest()[:16]
+    key = hashlib.sha1("\x1f".join((__version__,) + inputs).encode("utf-8")).hexdigest()[:16]
     return os.path.join(checkpoint_root(spark), "riskloom", job, key)
