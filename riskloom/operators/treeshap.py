@@ -21,6 +21,8 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.session import ship_library
+
 
 def ensemble_tables(spark: SparkSession, model: GBTClassificationModel, folder: str) -> list[dict]:
     """Per tree: arrays of feature, threshold, left, right, cover and value."""
@@ -143,6 +145,7 @@ def explain(df: DataFrame, trees: list[dict], features: Sequence[str], keep: Seq
     """Per row: the Shapley value of each feature (columns ``shap_<f>``) and
     the ensemble's expected value, in log-odds."""
     spark = df.sparkSession
+    ship_library(spark)
     shared = spark.sparkContext.broadcast(trees)
     feats = list(features)
     base = expected_value(trees)

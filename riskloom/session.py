@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import threading
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -63,3 +65,40 @@ def workspace(spark: SparkSession, job: str, *inputs: str) -> str:
     """
     key = hashlib.sha1("\x1f".join((__version__,) + inputs).encode("utf-8")).hexdigest()[:16]
     return os.path.join(checkpoint_root(spark), "riskloom", job, key)
+
+
+_shipped: set[str] = set()
+_ship_lock = threading.Lock()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of ``spark``.
+
+    Jobs with Python steps (file text extraction, summarisers, tree Shapley
+    values) send functions of this package to the executors by reference,
+    so the workers must be able to import it. A session started with the
+    package installed on every node, or passed with ``--py-files``, already
+    has it; for any other session the package is zipped once on the driver
+    and added with ``addPyFile`` (``addArtifacts`` over Spark Connect), the
+    same way ``--py-files`` distributes it. Safe to call from every job.
+    """
+    try:
+        context_id = spark.sparkContext.applicationId
+    except Exception:
+        context_id = f"connect-{spark.conf.get('spark.app.id', '')}-{id(spark)}"
+    with _ship_lock:
+        if context_id in _shipped:
+            return
+        package_dir = os.path.dirname(os.path.abspath(__file__))
+        archive = os.path.join(tempfile.mkdtemp(prefix="riskloom-lib-"), f"riskloom-{__version__}.zip")
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+            for folder, _, files in os.walk(package_dir):
+                for name in files:
+                    if name.endswith(".py") or name.endswith(".sql"):
+                        full = os.path.join(folder, name)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+        try:
+            spark.sparkContext.addPyFile(archive)
+        except Exception:
+            spark.addArtifacts(archive, pyfile=True)
+        _shipped.add(context_id)

@@ -17,7 +17,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from riskloom.operators import conversations, monitor, requests
 from riskloom.plans.customers import fraud_prediction_rows
-from riskloom.session import workspace
+from riskloom.session import ship_library, workspace
 from riskloom.sources.tables import SCHEMAS, table_path
 from riskloom.streaming.sinks import latest_versions, run_available, versioned_writer
 
@@ -120,6 +120,7 @@ def conversation_stream(stream: DataFrame, target: str, checkpoint: str, turns:
     processing-time timeout) is meant for long-running queries; a drain
     (``available_now``) runs without one, since pending timeouts keep a
     drain from finishing."""
+    ship_library(stream.sparkSession)
     usable = stream.filter(F.col("message").isNotNull()).select(
         "user_id", "seq", "message", conversations.reply(F.col("message")).alias("reply"))
     keyed = usable.groupBy("user_id").applyInPandasWithState(
