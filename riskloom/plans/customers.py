@@ -73,6 +73,13 @@ def latest_assessments(spark: SparkSession, root: str) -> DataFrame:
         "id", "customer_id", "created_at", "risk_score", F.col("rank").cast("int"))
 
 
+def assessment_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each profiled customer's stored assessments, newest first, one row
+    per assessment with its position in the customer's history."""
+    return customers.assessment_history(_t(spark, root, "customer_profiles"),
+                                        _t(spark, root, "credit_assessments"))
+
+
 def recent_records(spark: SparkSession, root: str) -> DataFrame:
     return customers.recent_records(_t(spark, root, "credit_assessments"), 10).select(
         F.col("rank").cast("int"), "id", "customer_id", "created_at", "risk_score", "risk_category")
