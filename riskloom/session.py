@@ -21,6 +21,11 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Profiling jobs aggregate many statistics in one pass (a correlation
+    # matrix keeps over 300 buffer fields); above this limit Spark drops
+    # whole-stage code generation for the aggregate and runs it about four
+    # times slower.
+    "spark.sql.codegen.maxFields": "1000",
 }
 
 
