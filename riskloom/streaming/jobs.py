@@ -87,23 +87,24 @@ HISTORY_OUT = T.StructType([T.StructField("user_id", T.StringType()),
 def _history_update(keep: int, idle_ms: int | None):
     """Keyed state of one user: the last ``keep`` messages by seq (with
     their replies). Arrival order does not matter: state and new rows are
-    merged, re-deliveries collapse on seq, and the newest ``keep`` remain.
+    merged, re-deliveries collapse on seq, and the newest ``keep`` remain
+    (keeping the newest of a union is the newest of the newest parts).
     With ``idle_ms`` a user idle that long is dropped from state."""
     def update(key, batches, state):
         if state.hasTimedOut:
             state.remove()
             return
-        seqs, msgs, reps = [], [], []
+        merged = {}
         if state.exists:
-            s_seqs, s_msgs, s_reps = state.get
-            seqs, msgs, reps = list(s_seqs), list(s_msgs), list(s_reps)
+            for s, m, r in zip(*state.get):
+                merged[int(s)] = (m, r)
+        # A busy user's rows arrive in several Arrow batches: trim after
+        # each one, so memory stays at one batch plus ``keep`` turns.
         for pdf in batches:
-            seqs += pdf["seq"].tolist()
-            msgs += pdf["message"].tolist()
-            reps += pdf["reply"].tolist()
-        merged = {}
-        for s, m, r in zip(seqs, msgs, reps):
-            merged[int(s)] = (m, r)
+            for s, m, r in zip(pdf["seq"].tolist(), pdf["message"].tolist(), pdf["reply"].tolist()):
+                merged[int(s)] = (m, r)
+            if len(merged) > keep:
+                merged = {s: merged[s] for s in sorted(merged)[-keep:]}
         kept = sorted(merged)[-keep:]
         new_state = ([int(s) for s in kept], [merged[s][0] for s in kept], [merged[s][1] for s in kept])
         state.update(new_state)
