@@ -7,7 +7,7 @@ Parquet reader.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,13 +83,52 @@ def read_ledger(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "bank_txns")
 
 
+# Column order of the published payment-simulation ledger CSV: one row per
+# transaction, no id and no arrival times.
+LEDGER_CSV_COLUMNS = ("step", "type", "amount", "nameOrig", "oldbalanceOrg", "newbalanceOrig",
+                      "nameDest", "oldbalanceDest", "newbalanceDest", "isFraud", "isFlaggedFraud")
+
+
+def row_positions(df: DataFrame, name: str = "row_index") -> DataFrame:
+    """Add the 0-based position of each row in the scan order (partition by
+    partition, then within each). Each row takes its offset inside its
+    partition; the partition's start is summed over a table of
+    per-partition counts, one row per partition, so no task sees more than
+    its own rows. The input must scan deterministically, as a file scan
+    does."""
+    tagged = df.withColumn("_p", F.spark_partition_id()).withColumn(
+        "_i", F.monotonically_increasing_id())
+    starts = tagged.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"), F.min("_i").alias("_first"))
+    before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    starts = starts.select("_p", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    return (tagged.join(starts, "_p")
+            .withColumn(name, F.col("_start") + F.col("_i") - F.col("_first"))
+            .drop("_p", "_i", "_first", "_start"))
+
+
 def read_transactions_csv(spark: SparkSession, path: str, limit: int | None = None) -> DataFrame:
-    """Scan a ledger CSV with a header under the explicit ledger schema.
+    """Scan ledger CSV files with a header into the ledger table's layout.
 
+    Files with the ledger table's own header are read under its schema.
+    Files in the simulation layout (``LEDGER_CSV_COLUMNS``) get ``txn_id``
+    from the row's position in the scan (file order within a file), and null ``ts`` and
+    ``received_at``. Header names are checked against the schema, so a
+    drifting file fails instead of being read into the wrong columns.
     ``limit`` keeps the first n rows of the file order, as a sample run does.
     """
-    reader = spark.read.schema(SCHEMAS["bank_txns"]).option("header", True)
-    df = reader.csv(path)
+    header = spark.read.option("header", True).csv(path).columns
+    table = SCHEMAS["bank_txns"]
+    reader = spark.read.option("header", True).option("enforceSchema", False)
+    if header == table.fieldNames():
+        df = reader.schema(table).csv(path)
+    else:
+        raw = T.StructType([table[c] for c in LEDGER_CSV_COLUMNS])
+        scanned = row_positions(reader.schema(raw).csv(path), "txn_id")
+        df = scanned.select(*[F.col(c) if c in raw.fieldNames() or c == "txn_id"
+                              else F.lit(None).cast(table[c].dataType).alias(c)
+                              for c in table.fieldNames()])
+        if limit is not None:
+            return df.filter(F.col("txn_id") < F.lit(limit))
     return df.limit(limit) if limit is not None else df
 
 
@@ -98,7 +137,9 @@ def write_transactions(df: DataFrame, path: str, mode: str = "overwrite",
     """Write a ledger frame as Parquet (default) or CSV with a header."""
     writer = df.write.mode(mode)
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        # keep surrounding spaces: they are part of the value (and invalid in a type)
+        writer.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
+            "ignoreTrailingWhiteSpace", False).csv(path)
     else:
         writer.parquet(path)
 
