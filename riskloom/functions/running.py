@@ -20,18 +20,23 @@ from riskloom.functions.columns import materialize
 
 def descending_cumulative(df: DataFrame, order_col: str, sum_cols: Sequence[str],
                           group_cols: Sequence[str] = (), buckets: int = 64,
-                          prefix: str = "cum_") -> DataFrame:
+                          prefix: str = "cum_", rows_per_bucket: int = 1_000_000,
+                          max_buckets: int = 65_536) -> DataFrame:
     """Add ``cum_<c>`` = sum of ``c`` over rows of the same group whose
-    ``order_col`` is greater than or equal to this row's (inclusive)."""
+    ``order_col`` is greater than or equal to this row's (inclusive).
+
+    At least ``buckets`` buckets are used, and more for a large input, so a
+    bucket (one window task) holds about ``rows_per_bucket`` rows."""
     g = list(group_cols)
     # bounds, totals and the windows each read the input: read it once
     df = materialize(df)
+    buckets = max(buckets, min(max_buckets, -(-df.count() // rows_per_bucket)))
     splits = [i / buckets for i in range(1, buckets)]
-    bounds = df.agg(F.percentile_approx(order_col, splits, 10000).alias("_bounds"))
+    # rank error n / accuracy stays well under a bucket's share 1 / buckets
+    accuracy = max(10000, 10 * buckets)
+    bounds = df.agg(F.percentile_approx(order_col, splits, accuracy).alias("_bounds"))
     # One-row table: a broadcast cross join with a proven size of one row.
-    with_bucket = (df.crossJoin(F.broadcast(bounds))
-                   .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b > F.col(order_col))))
-                   .drop("_bounds"))
+    with_bucket = _bucket_of(df.crossJoin(F.broadcast(bounds)), order_col, buckets - 1).drop("_bounds")
     totals = with_bucket.groupBy(*g, "_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
     offset_window = (Window.partitionBy(*g).orderBy("_bucket")
                      .rowsBetween(Window.unboundedPreceding, -1))
@@ -43,3 +48,17 @@ def descending_cumulative(df: DataFrame, order_col: str, sum_cols: Sequence[str]
              .rangeBetween(Window.unboundedPreceding, 0))
     out = joined.withColumns({f"{prefix}{c}": F.col(f"_o_{c}") + F.sum(c).over(inner) for c in sum_cols})
     return out.drop("_bucket", *[f"_o_{c}" for c in sum_cols])
+
+
+def _bucket_of(df: DataFrame, order_col: str, m: int) -> DataFrame:
+    """``_bucket`` = how many of the m ascending ``_bounds`` exceed the
+    value, by binary search: one projection per halving step, so a row
+    costs log2(m) lookups rather than m. A null value goes to the last
+    bucket, matching the windows' descending order with nulls last."""
+    value = F.col(order_col)
+    out = df.withColumn("_le", F.lit(0))
+    for j in reversed(range(max(1, m.bit_length()))):
+        cand = F.col("_le") + F.lit(1 << j)
+        hit = (cand <= F.lit(m)) & (F.try_element_at(F.col("_bounds"), cand) <= value)
+        out = out.withColumn("_le", F.when(hit, cand).otherwise(F.col("_le")))
+    return out.withColumn("_bucket", F.lit(m) - F.col("_le")).drop("_le")

@@ -31,3 +31,23 @@ def test_order_statistics_by_rank(spark):
     df = spark.range(1000).select((F.col("id") * 7 % 1000).alias("v"))
     stats = order_statistics(df, ["v"], [(0.0, 0.15, lambda n: F.round(n * 0.15) - 1)], accuracy=50).first()
     assert stats["v0"] == 149 and stats["v1"] == 150
+
+
+def test_running_sums_with_many_buckets_match_brute_force(spark):
+    import random
+    from riskloom.functions.running import descending_cumulative
+    rnd = random.Random(7)
+    # made-up scores with heavy ties, a null and two groups
+    rows = [(g, float(rnd.randint(0, 300)) / 7.0, rnd.randint(0, 3)) for g in ("a", "b") for _ in range(900)]
+    rows.append(("a", None, 5))
+    df = spark.createDataFrame(rows, "g string, score double, w int")
+    for per_bucket in (10_000_000, 5):
+        got = {(r["g"], r["score"], r["w"], r["cum_w"])
+               for r in descending_cumulative(df, "score", ["w"], ["g"],
+                                              rows_per_bucket=per_bucket).collect()}
+        want = set()
+        for g, sc, w in rows:
+            if sc is None:
+                continue
+            want.add((g, sc, w, sum(x[2] for x in rows if x[0] == g and x[1] is not None and x[1] >= sc)))
+        assert {t for t in got if t[1] is not None} == want
