@@ -32,8 +32,11 @@ def _value(df: DataFrame, c: str):
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """count, mean, sample std, min, interpolated quartiles and max per column."""
-    clean = df.select(*[_value(df, c).alias(c) for c in columns])
+    """count, mean, sample std, min, interpolated quartiles and max per column.
+
+    The summary pass and the three quartile passes read one written copy of
+    the cleaned columns, so the input (a deduplicated ledger) is computed once."""
+    clean = materialize(df.select(*[_value(df, c).alias(c) for c in columns]))
     aggs = []
     for c in columns:
         aggs += [F.count(c).alias(f"{c}__count"), F.avg(c).alias(f"{c}__mean"),
@@ -44,7 +47,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         ["column", "count", "mean", "std", "min", "max"],
         [(c, F.col(f"{c}__count"), F.col(f"{c}__mean"), F.col(f"{c}__std"),
           F.col(f"{c}__min"), F.col(f"{c}__max")) for c in columns]))
-    quart = exact_quantiles(clean, list(columns), [0.25, 0.5, 0.75])
+    quart = exact_quantiles(clean, list(columns), [0.25, 0.5, 0.75], materialize_input=False)
     quart_wide = quart.groupBy("column").agg(*[
         F.max(F.when(F.col("q") == q, F.col("value"))).alias(name)
         for q, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))])
