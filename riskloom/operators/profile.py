@@ -80,6 +80,8 @@ def cardinality_profile(df: DataFrame, small: int = 20) -> DataFrame:
     holds the values of a large column.
     """
     cols = df.columns
+    # the counts and the value lists both read the input: compute it once
+    df = materialize(df)
     counts = df.agg(*[F.count_distinct(F.when(_present(df, c), F.col(c))).alias(c) for c in cols])
     long = counts.select(stack_rows(
         ["column", "data_type", "n_distinct"],

@@ -38,3 +38,26 @@ def test_empty_inputs(spark, sf001):
     latest = customers.latest_assessments(spark.createDataFrame(
         [], "id string, customer_id string, created_at timestamp"), 10)
     assert latest.count() == 0
+
+
+def test_cardinality_profile_matches_brute_force(spark, data_dir):
+    import os
+    import duckdb
+    from riskloom.plans import ledger_profile
+    for scale in ("sf0.01", "odd"):
+        path = os.path.join(data_dir, scale, "bank_txns.parquet")
+        got = {r["column"]: (r["n_distinct"], r["values"])
+               for r in ledger_profile.cardinality_profile(spark, os.path.dirname(path)).collect()}
+        con = duckdb.connect()
+        con.execute(f"CREATE VIEW t AS SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY txn_id) AS k "
+                    f"FROM '{path}') WHERE k = 1")
+        cols = [c for c in con.execute("SELECT * FROM t LIMIT 0").description]
+        for c in [d[0] for d in cols if d[0] != "k"]:
+            vals = [v for (v,) in con.execute(f'SELECT DISTINCT "{c}" FROM t').fetchall()
+                    if v is not None and v == v]
+            n, listed = got[c]
+            assert n == len(vals), c
+            if isinstance(vals[0], str) and len(vals) < 20:
+                assert listed == sorted(vals), c
+            else:
+                assert listed is None, c
