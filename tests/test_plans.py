@@ -60,6 +60,11 @@ def test_scans_read_only_used_columns(spark, root):
         assert "nameDest" not in line and "oldbalanceDest" not in line
 
 
-def test_latest_assessments_limit_per_key_before_shuffle(spark, root):
+def test_per_key_first_rows_limit_before_shuffle(spark, root):
+    from pyspark.sql import functions as F
+    from riskloom.operators import customers as ops
     plan = plan_text(customers.latest_assessments(spark, root))
     assert "WindowGroupLimit" in plan
+    attempts = read_table(spark, root, "access_attempts")
+    plan = plan_text(ops.first_per_key(attempts, "customer_id", [F.col("attempted_at"), F.col("attempt_id")]))
+    assert "WindowGroupLimit" in plan
