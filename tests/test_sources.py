@@ -49,3 +49,17 @@ def test_table_layout_round_trips_through_csv(spark, data_dir):
     assert back.schema == ledger.schema
     cols = ["txn_id", "step", "type", "nameOrig", "isFraud"]
     assert sorted(back.select(cols).collect()) == sorted(ledger.select(cols).collect())
+
+
+def test_drifting_csv_header_fails(spark):
+    folder = tempfile.mkdtemp(prefix="ledger-drift-")
+    path = os.path.join(folder, "ledger.csv")
+    # made-up file whose columns are swapped relative to the simulation layout
+    header = list(LEDGER_CSV_COLUMNS)
+    header[2], header[3] = header[3], header[2]
+    with open(path, "w", newline="") as f:
+        w = csv.writer(f)
+        w.writerow(header)
+        w.writerows(_rows(5))
+    with pytest.raises(Exception):
+        read_transactions_csv(spark, path).collect()
