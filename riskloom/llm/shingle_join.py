@@ -169,8 +169,9 @@ def _tiles(members: DataFrame, percent: int, tile_shingles: int) -> DataFrame:
     banded = members.withColumn("band", F.floor(F.log("n_shingles") / F.lit(step)))
     loads = banded.groupBy("component", "band").agg(F.sum("n_shingles").alias("load"))
     groups = loads.groupBy("component").agg(F.sum("load").alias("total"))
-    large = loads.join(groups.filter(F.col("total") > tile_shingles), "component").select(
-        "component", "band", F.ceil(F.col("load") / F.lit(tile_shingles // 2)).cast("int").alias("parts"))
+    # Written, so that its size is known and the sets need not be sorted by group when it is small.
+    large = write_once(loads.join(groups.filter(F.col("total") > tile_shingles), "component").select(
+        "component", "band", F.ceil(F.col("load") / F.lit(tile_shingles // 2)).cast("int").alias("parts")), "bands")
     out = banded
     for name, shift in (("own", 0), ("above", -1), ("below", 1)):
         out = out.join(large.select("component", (F.col("band") + shift).alias("band"),
