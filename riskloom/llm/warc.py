@@ -33,6 +33,7 @@ from riskloom.llm.storage import new_folder, write_once
 from riskloom.session import ship_library
 
 LINES_PER_BLOCK = 2000
+RECORDS_PER_TASK = 5000
 CAPTURE = "key string, archive string, start long, length long"
 RECORD = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 
@@ -180,8 +181,10 @@ def look_up(index: DataFrame, wanted: DataFrame) -> DataFrame:
     return asked.groupBy("shard").cogroup(index.groupBy("shard")).applyInPandas(run, CAPTURE)
 
 
-def read_records(captures: DataFrame, folder: str) -> DataFrame:
-    """The ``RECORD`` at each capture's place, by range reads in the order of each archive."""
+def read_records(captures: DataFrame, folder: str, tasks: int) -> DataFrame:
+    """The ``RECORD`` at each capture's place, by range reads in the order of
+    each archive. ``tasks`` is set by the number of records, as their places
+    take too few bytes for Spark to tell how much there is to read."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = open_folder(folder)
         name, stream = None, None
@@ -196,7 +199,7 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
                 yield pa.record_batch([pa.array(x, kind) for x, kind in zip(zip(*found), kinds)],
                                       [f.split()[0] for f in RECORD.split(", ")])
 
-    placed = captures.repartition("archive").sortWithinPartitions("archive", "start")
+    placed = captures.repartition(tasks, "archive").sortWithinPartitions("archive", "start")
     return placed.select("archive", "start", "length").mapInArrow(run, RECORD)
 
 
@@ -212,7 +215,8 @@ def archive_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
     spark = pages.sparkSession
     ship_library(spark)
     folder = folder or new_folder(spark, "archives")
-    index = build_index(write_archives(pages, folder, id_col, url_col, html_col))
+    captures = write_archives(pages, folder, id_col, url_col, html_col)
+    index = build_index(captures)
     key = F.udf(capture_key, "string", useArrow=True)
     wanted = pages.select(key(F.col(url_col), F.col(id_col).cast("long")).alias("key"))
-    return read_records(look_up(index, wanted), folder)
+    return read_records(look_up(index, wanted), folder, max(1, -(-captures.count() // RECORDS_PER_TASK)))
