@@ -22,7 +22,7 @@ from riskloom.llm.storage import write_once
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 _GOLDEN = (5 ** 0.5 - 1) / 2
-_ROWS_PER_RANGE = 50_000
+_ROWS_PER_RANGE = 10_000
 
 
 def word_count(text: Column) -> Column:
