@@ -20,9 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.storage import write_once
+from riskloom.llm.storage import prepare_session, write_once
 from riskloom.llm.words import mix, slice_words, text_slices
-from riskloom.session import ship_library
 
 ENDINGS = 4096
 OWN_SHARE = 2e-5
@@ -167,7 +166,7 @@ def fit_classes(docs: DataFrame, text_col: str = "text", n_classes: int = 64, ro
     """Count the words of ``docs`` and cluster them. What reaches the driver is
     bounded by the shares above, not by the corpus."""
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_session(spark)
     texts = docs.select(F.col(text_col).alias("text"))
     vocabulary = write_once(count_words(texts), "vocabulary")
     total, distinct = vocabulary.agg(F.sum("n"), F.count("n")).first()
@@ -216,7 +215,7 @@ def score_documents(docs: DataFrame, model: ClassModel, id_col: str = "doc_id",
     are scored each; an empty table gives no rows; other columns are ignored.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_session(spark)
     shared = spark.sparkContext.broadcast((model.lexicon, model.classes, model.transitions, model.seen, model.unseen))
     end_class = int(model.classes[model.lexicon.units[model.lexicon.words == END][0]]) if model.lexicon.total else 0
     floor = float(np.log10(model.lexicon.total + model.lexicon.distinct + 1))

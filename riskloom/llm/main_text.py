@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.session import ship_library
+from riskloom.llm.storage import prepare_session
+
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -193,7 +194,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     has an empty text. Repeated rows each get theirs; a null id or url stays
     null; an empty table gives no rows; other columns are ignored.
     """
-    ship_library(pages.sparkSession)
+    prepare_session(pages.sparkSession)
     counts = learn_weights(pages, id_col, html_col, fit_pages)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,15 +25,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.storage import prepare_session
 from riskloom.llm.words import BYTE_VALUE, range_hashes, text_slices
-from riskloom.session import ship_library
 
 # The split pattern of the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE_FIELDS = ("start long, length long, doc_tokens long, sequence_id long, offset long, "
                 "ids binary, sentence_cut boolean")
 _TABLE_BITS = 20
-_KEPT_IDS = 8_000_000
+_KEPT_IDS = 3_000_000
 
 
 @dataclass(frozen=True)
@@ -82,7 +82,7 @@ class WordTokenizer:
     def _forget(self) -> None:
         self._hash = np.zeros(1 << _TABLE_BITS, np.uint64)
         self._place = np.zeros((1 << _TABLE_BITS, 2), np.int32)
-        self._ids = np.zeros(2 * _KEPT_IDS, np.uint32)
+        self._ids = np.zeros(_KEPT_IDS + (1 << 18), np.uint32)
         self._used = 0
 
     def _encode_new(self, data: np.ndarray, first: np.ndarray, end: np.ndarray, edge: np.ndarray) -> np.ndarray:
@@ -97,7 +97,7 @@ class WordTokenizer:
         for which, joined in parts:
             ids = np.asarray(self._encoder.encode_ordinary(joined.decode("utf-8", "replace")), np.uint32)
             if self._used + len(ids) > len(self._ids):
-                self._ids = np.concatenate([self._ids[:self._used], np.zeros(len(ids) + _KEPT_IDS, np.uint32)])
+                self._ids = np.concatenate([self._ids[:self._used], np.zeros(len(ids) + (1 << 18), np.uint32)])
             self._ids[self._used:self._used + len(ids)] = ids
             bounds = np.searchsorted(np.cumsum(self._bytes[ids]), np.cumsum(end[which] - first[which])) + 1
             starts = np.concatenate([[0], bounds[:-1]])
@@ -271,7 +271,7 @@ def _take_rows(rows: list) -> list[pa.Array]:
 
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    tokenizer_file: str = "byte_bpe_50k.json", window: int = 1024, end_id: int = 0,
-                   costs: Costs = Costs(), block_tokens: int = 500_000) -> DataFrame:
+                   costs: Costs = Costs(), block_tokens: int = 250_000) -> DataFrame:
     """One row per piece of a document: ``doc_id``, ``start`` (the document's
     tokens before it), ``length``, ``doc_tokens``, ``sequence_id``, ``offset``
     in the sequence, ``ids`` (little-endian 32-bit) and ``sentence_cut``
@@ -283,7 +283,7 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows are packed each time; a null id stays null; an empty table gives no
     rows; other columns are ignored.
     """
-    ship_library(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     schema = f"doc_id {dict(texts.dtypes)['doc_id']}, {PIECE_FIELDS}"
     return texts.mapInArrow(_packer(tokenizer_file, window, end_id, costs, block_tokens, 1), schema)

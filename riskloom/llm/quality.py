@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
+from riskloom.llm.storage import prepare_session
 from riskloom.llm.words import slice_words, text_slices
-from riskloom.session import ship_library
 
 PASSAGE_WORDS = 64
 FEATURES = 256 + 4
@@ -122,7 +122,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, may_learn: Column | None = N
     smallest hashes of their ids. ``may_learn`` is a condition on ``doc_id`` that
     keeps documents out. Null labels and ids are left out; an id labelled twice
     counts once, with the higher label."""
-    ship_library(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     known = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("label")).dropna()
     chosen = (known if may_learn is None else known.filter(may_learn)).groupBy("doc_id").agg(
         F.max("label").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_docs)
@@ -153,7 +153,7 @@ def score_quality(docs: DataFrame, model: AttentionModel, text_col: str = "text"
     equal texts score alike; an empty table gives no rows; a column that already
     has the score's name is replaced.
     """
-    ship_library(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     kept = docs.drop(score_col)
     at = kept.columns.index(text_col)
 

@@ -23,9 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.components import connected_components
-from riskloom.llm.storage import write_once
+from riskloom.llm.storage import prepare_session, write_once
 from riskloom.llm.words import hash_words, mix
-from riskloom.session import ship_library
 
 BITMAP_BITS = 1024
 _KEY_ROWS = 4
@@ -79,8 +78,8 @@ def _signatures(width: int, bands: int, with_sets: bool):
     of its set, with its tile keys or with the set itself."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
+            for at in range(0, whole.num_rows, 250):
+                batch = whole.slice(at, 250)
                 sets = shingle_sets(batch.column(1), width)
                 sizes = np.array([len(s) for s in sets], np.int64)
                 filled = np.flatnonzero(sizes)
@@ -190,7 +189,7 @@ def _tiles(members: DataFrame, percent: int, tile_shingles: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
-                    percent: int = 80, miss: float = 1e-9, tile_shingles: int = 4_000_000) -> DataFrame:
+                    percent: int = 80, miss: float = 1e-9, tile_shingles: int = 2_000_000) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` for every row of ``docs``.
 
     Two documents link when ``100 * intersection >= percent * union`` of
@@ -202,7 +201,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts. A null id stays null and takes the component of its text. An empty
     table gives no rows. Other columns are ignored.
     """
-    ship_library(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     bands = math.ceil(math.log(miss) / math.log(1 - (percent / 100) ** _KEY_ROWS)) if percent < 100 else 1
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     schema = "doc_id long, n_shingles long, set_id long, found "

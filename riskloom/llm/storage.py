@@ -6,7 +6,18 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.session import checkpoint_root
+from riskloom.session import checkpoint_root, ship_library
+
+_ROWS_PER_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def prepare_session(spark: SparkSession, rows_per_batch: int = 2000) -> None:
+    """Make this package known to the Python workers of ``spark``, and have
+    them receive at most ``rows_per_batch`` rows at once: whole texts are long, and
+    every running task holds a batch in the executor and in its worker."""
+    ship_library(spark)
+    if int(spark.conf.get(_ROWS_PER_BATCH)) > rows_per_batch:
+        spark.conf.set(_ROWS_PER_BATCH, str(rows_per_batch))
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

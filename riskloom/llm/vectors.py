@@ -9,8 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.storage import write_once
-from riskloom.session import ship_library
+from riskloom.llm.storage import prepare_session, write_once
 
 #: (query ids, queries, vector ids, vectors, k) to columns query_id, vec_id, score.
 BlockSearch = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int], tuple]
@@ -42,7 +41,7 @@ def search_blocks(vectors: DataFrame, is_query: Column, search: BlockSearch, k:
     vectors, which score alike, only the ``k + 1`` with the smallest ids can be
     among a query's results, its own row aside, so the others are not searched.
     """
-    ship_library(vectors.sparkSession)
+    prepare_session(vectors.sparkSession)
     vectors = write_once(vectors, "vectors")
     alike = Window.partitionBy("vector").orderBy("vec_id")
     kept = vectors.withColumn("_n", F.row_number().over(alike)).filter(F.col("_n") <= k + 1).drop("_n")

@@ -29,8 +29,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.storage import new_folder, write_once
-from riskloom.session import ship_library
+from riskloom.llm.storage import new_folder, prepare_session, write_once
 
 LINES_PER_BLOCK = 2000
 RECORDS_PER_TASK = 5000
@@ -213,7 +212,7 @@ def archive_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
     number; an empty table gives no rows; other columns are ignored.
     """
     spark = pages.sparkSession
-    ship_library(spark)
+    prepare_session(spark)
     folder = folder or new_folder(spark, "archives")
     captures = write_archives(pages, folder, id_col, url_col, html_col)
     index = build_index(captures)

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 18
 
 _rng = np.random.Generator(np.random.PCG64(20240229))
 _FOLDED_VALUE = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
