@@ -131,8 +131,10 @@ class Weights:
         return value
 
     def word(self, within: tuple[str, ...]) -> float:
-        """The least of the enclosing elements that tell something; ``html`` and ``body`` hold everything."""
-        return min((self(e) for e in within if e.partition(".")[0] not in ("html", "body") and self(e)), default=0.1)
+        """The least of the enclosing elements that tell something; ``html`` and
+        ``body`` hold everything. What surrounds main text costs little: it is left
+        out of the region's text anyway, and the article may go on behind it."""
+        return max(-0.1, min((self(e) for e in within if e.partition(".")[0] not in ("html", "body") and self(e)), default=0.1))
 
     def tag(self, name: str) -> float:
         return min(-0.1, self("<" + name))
