@@ -1,13 +1,20 @@
-"""Exact path-dependent TreeSHAP for a fitted MLlib GBT classifier.
-
-Implements Algorithm 2 of Lundberg, Erion and Lee, "Consistent
-Individualized Feature Attribution for Tree Ensembles" (2018). The trees
-are read from the saved model's node table (split feature, threshold,
-children, weighted node count as cover, prediction); leaf values are
-scaled by twice the tree weight, so attributions are in log-odds (MLlib's
-probability is 1 / (1 + exp(-2 * margin))). The ensemble is small and is
-broadcast to the executors; rows are explained in Arrow batches by
-``mapInPandas``.
+"""Exact Shapley values for a fitted MLlib GBT classifier, given each path's covers.
+
+A leaf contributes its value times one factor per feature on its path: 1 or 0
+for a feature that is known (whether the row meets the path's conditions on
+it), and the share of training rows that meet them for one that is not. For
+such a product the Shapley value of feature i is
+
+    value * (o_i - z_i) * integral over u from 0 to 1 of prod_{j != i} (o_j u + z_j (1 - u))
+
+with o the known and z the unknown factors, since the integral of
+u^s (1 - u)^(m - 1 - s) is the weight of a coalition of s out of m features. The
+integrand is a polynomial, so Gauss-Legendre quadrature is exact. Leaf paths
+are worked out once per tree and whole batches of rows are evaluated at once.
+
+Trees come from the saved model's node table; leaf values are scaled by
+twice the tree weight, so attributions are in log-odds (MLlib's probability
+is 1 / (1 + exp(-2 * margin))).
 """
 
 from __future__ import annotations
@@ -68,76 +75,38 @@ def expected_value(trees: list[dict]) -> float:
     return total
 
 
-def _extend(path, depth, zero, one, feature):
-    fi, zf, of, pw = path
-    fi[depth], zf[depth], of[depth] = feature, zero, one
-    pw[depth] = 1.0 if depth == 0 else 0.0
-    for i in range(depth - 1, -1, -1):
-        pw[i + 1] += one * pw[i] * (i + 1) / (depth + 1)
-        pw[i] = zero * pw[i] * (depth - i) / (depth + 1)
-
-
-def _unwind(path, depth, index):
-    fi, zf, of, pw = path
-    one, zero = of[index], zf[index]
-    nxt = pw[depth]
-    for i in range(depth - 1, -1, -1):
-        if one != 0:
-            tmp = pw[i]
-            pw[i] = nxt * (depth + 1) / ((i + 1) * one)
-            nxt = tmp - pw[i] * zero * (depth - i) / (depth + 1)
-        else:
-            pw[i] = pw[i] * (depth + 1) / (zero * (depth - i))
-    for i in range(index, depth):
-        fi[i], zf[i], of[i] = fi[i + 1], zf[i + 1], of[i + 1]
-
-
-def _unwound_sum(path, depth, index):
-    fi, zf, of, pw = path
-    one, zero = of[index], zf[index]
-    nxt = pw[depth]
-    total = 0.0
-    for i in range(depth - 1, -1, -1):
-        if one != 0:
-            tmp = nxt * (depth + 1) / ((i + 1) * one)
-            total += tmp
-            nxt = pw[i] - tmp * zero * (depth - i) / (depth + 1)
-        else:
-            total += pw[i] / (zero * (depth - i) / (depth + 1))
-    return total
+def leaf_paths(tree: dict) -> list[tuple[float, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per leaf: its value and, for each feature on its path, the feature, the
+    interval (low, high] that leads to the leaf and the share of rows that take it."""
+    out, open_ = [], [(0, {})]
+    while open_:
+        node, path = open_.pop()
+        if tree["left"][node] < 0:
+            low, high, share = (np.array([path[f][i] for f in path], float) for i in range(3))
+            out.append((float(tree["value"][node]), np.array(list(path), int), low, high, share))
+            continue
+        feature, threshold = int(tree["feat"][node]), float(tree["thr"][node])
+        low, high, share = path.get(feature, (-np.inf, np.inf, 1.0))
+        for child, bounds in ((tree["left"][node], (low, min(high, threshold))),
+                              (tree["right"][node], (max(low, threshold), high))):
+            part = tree["cover"][child] / tree["cover"][node]
+            open_.append((child, path | {feature: (*bounds, share * part)}))
+    return out
 
 
-def _recurse(t, x, phi, node, path, depth, zero, one, feature):
-    path = [list(p) for p in path]
-    _extend(path, depth, zero, one, feature)
-    if t["left"][node] < 0:
-        fi, zf, of, _ = path
-        for i in range(1, depth + 1):
-            w = _unwound_sum(path, depth, i)
-            phi[fi[i]] += w * (of[i] - zf[i]) * t["value"][node]
-        return
-    f = t["feat"][node]
-    go_left = x[f] <= t["thr"][node]
-    hot = t["left"][node] if go_left else t["right"][node]
-    cold = t["right"][node] if go_left else t["left"][node]
-    inc_zero, inc_one = 1.0, 1.0
-    fi = path[0]
-    k = next((i for i in range(1, depth + 1) if fi[i] == f), None)
-    if k is not None:
-        inc_zero, inc_one = path[1][k], path[2][k]
-        _unwind(path, depth, k)
-        depth -= 1
-    cov = t["cover"]
-    _recurse(t, x, phi, hot, path, depth + 1, cov[hot] / cov[node] * inc_zero, inc_one, f)
-    _recurse(t, x, phi, cold, path, depth + 1, cov[cold] / cov[node] * inc_zero, 0.0, f)
-
-
-def shap_values(trees: list[dict], x: np.ndarray, n_features: int) -> np.ndarray:
-    phi = np.zeros(n_features)
-    for t in trees:
-        size = 2 * (len(t["feat"]) + 2)
-        path = [[0] * size, [0.0] * size, [0.0] * size, [0.0] * size]
-        _recurse(t, x, phi, 0, path, 0, 1.0, 1.0, -1)
+def shap_values(trees: list[dict], rows: np.ndarray, n_features: int) -> np.ndarray:
+    """Shapley values of every row (rows x features)."""
+    phi = np.zeros((len(rows), n_features))
+    for tree in trees:
+        for value, features, low, high, share in leaf_paths(tree):
+            if not len(features):
+                continue
+            points, weights = np.polynomial.legendre.leggauss(len(features) // 2 + 1)
+            u, weights = (points + 1) / 2, weights / 2
+            met = ((rows[:, features] > low) & (rows[:, features] <= high)).astype(float)
+            factors = met[:, :, None] * u + share[:, None] * (1 - u)      # rows x path features x points
+            others = factors.prod(axis=1, keepdims=True) / factors
+            np.add.at(phi.T, features, (value * (met - share) * (others @ weights)).T)
     return phi
 
 
@@ -156,7 +125,7 @@ def explain(df: DataFrame, trees: list[dict], features: Sequence[str], keep: Seq
         ens = shared.value
         for pdf in batches:
             X = pdf[feats].to_numpy(dtype=float)
-            rows = np.array([shap_values(ens, X[i], len(feats)) for i in range(len(X))]).reshape(len(X), len(feats))
+            rows = shap_values(ens, X, len(feats))
             out = pd.DataFrame({c: pdf[c] for c in keep})
             for j, f in enumerate(feats):
                 out[f"shap_{f}"] = rows[:, j]
@@ -167,8 +136,9 @@ def explain(df: DataFrame, trees: list[dict], features: Sequence[str], keep: Seq
 
 
 def shap_importance(explained: DataFrame, features: Sequence[str], k: int = 5) -> DataFrame:
-    """Top k features by mean absolute Shapley value, ties by name."""
-    wide = explained.agg(*[F.avg(F.abs(f"shap_{f}")).alias(f) for f in features])
+    """Top k features by mean absolute Shapley value, ties by name. Values are
+    rounded to 12 places, so that rounding noise does not decide a tie."""
+    wide = explained.agg(*[F.round(F.avg(F.abs(f"shap_{f}")), 12).alias(f) for f in features])
     long = wide.select(F.inline(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f).alias("mean_abs_shap")) for f in features])))
     top = long.orderBy(F.col("mean_abs_shap").desc(), F.col("feature").asc()).limit(k)

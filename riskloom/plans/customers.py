@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,14 +121,14 @@ def erase_customers(spark: SparkSession, root: str) -> DataFrame:
     """Archive first, then write new snapshots of profiles and assessments
     without the erased customers (new folders, never the inputs)."""
     _archive(spark, root)
-    base = workspace(spark, "customer_erasure", root)
+    base = os.path.join(workspace(spark, "customer_erasure", root), f"snapshot-{uuid.uuid4().hex}")
     kept_profiles, kept_assessments = customers.remaining_rows(
         _t(spark, root, "erasure_requests"), _t(spark, root, "customer_profiles"),
         _t(spark, root, "credit_assessments"))
     p_path = os.path.join(base, "customer_profiles")
     a_path = os.path.join(base, "credit_assessments")
-    kept_profiles.write.mode("overwrite").parquet(p_path)
-    kept_assessments.write.mode("overwrite").parquet(a_path)
+    kept_profiles.write.parquet(p_path)
+    kept_assessments.write.parquet(a_path)
     p = spark.read.parquet(p_path).select(F.lit("customer_profiles").alias("table"), "id", "customer_id")
     a = spark.read.parquet(a_path).select(F.lit("credit_assessments").alias("table"), "id", "customer_id")
     return p.unionByName(a)
@@ -184,10 +185,13 @@ def assessment_status(coerced: DataFrame, profiles: DataFrame) -> DataFrame:
     """Status of each accepted enhanced request, taken in (received_at,
     request_id) order: scored for active customers; created for the first
     complete registration of an id without a profile (later requests of
-    that id are scored); else incomplete, id_taken or not_found."""
+    that id are scored); id_taken for an inactive profile; else incomplete or
+    not_found."""
+    if "complete" not in coerced.columns:
+        coerced = customers.digest_credentials(coerced)
     p = profiles.select("customer_id", F.col("is_active").alias("_active"))
     r = coerced.join(p, "customer_id", "left")
-    complete = requests.credentials_complete()
+    complete = F.col("complete")
     order = F.struct("received_at", "request_id")
     creatable = F.col("create_profile") & F.col("_active").isNull() & complete
     first = (r.filter(creatable).groupBy("customer_id").agg(F.min(order).alias("_first")))
@@ -195,8 +199,8 @@ def assessment_status(coerced: DataFrame, profiles: DataFrame) -> DataFrame:
     status = (F.when(F.col("_active") == F.lit(True), "scored")
               .when(F.col("_first").isNotNull() & (order == F.col("_first")), "created")
               .when(F.col("_first").isNotNull() & (order > F.col("_first")), "scored")
+              .when(F.col("_active").isNotNull(), "id_taken")
               .when(F.col("create_profile") & ~complete, "incomplete")
-              .when(F.col("create_profile") & F.col("_active").isNotNull(), "id_taken")
               .otherwise("not_found"))
     return r.withColumn("status", status).drop("_active", "_first")
 
@@ -217,7 +221,8 @@ def assess_customers(spark: SparkSession, root: str, target: str | None = None)
         *[F.when(assessed, F.col(c)).alias(c) for c in
           ["risk_score", "band", "action", "contributions", "assessment_note"]],
         *[F.col(c) for c in customers.ASSESSMENT_INPUTS],
-        *[F.col(c) for c in requests.CREDENTIALS])
+        "complete", "hashed_password", "security_question_1", "security_answer_1_hash",
+        "security_question_2", "security_answer_2_hash")
     # Reused by three writes; kept in executor storage for this job only.
     result = result.persist()
     created = result.filter(F.col("status") == "created")
@@ -231,8 +236,8 @@ def assess_customers(spark: SparkSession, root: str, target: str | None = None)
         F.col("assessment_note").alias("assessment_notes"),
         F.col("action").alias("recommendation"), F.col("received_at").alias("created_at"))
     insert_new(log, os.path.join(target, "credit_assessments"), ["request_id"])
-    decisions = os.path.join(target, "decisions")
+    decisions = os.path.join(target, f"decisions-{uuid.uuid4().hex}")
     result.select("request_id", "customer_id", "status", "risk_score", "band", "action",
-                  "contributions").write.mode("overwrite").parquet(decisions)
+                  "contributions").write.parquet(decisions)
     result.unpersist()
     return spark.read.parquet(decisions)

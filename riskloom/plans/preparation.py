@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -81,9 +82,10 @@ QUICK_OUTPUT = [c for c in FULL_OUTPUT if c != "amount_sqrt"]
 
 def _write_prepared(spark: SparkSession, name: str, root: str, prepared: DataFrame,
                     model: PipelineModel, columns) -> DataFrame:
-    out = workspace(spark, name, root)
-    model.write().overwrite().save(os.path.join(out, "model"))
-    prepared.select(*columns).write.mode("overwrite").parquet(os.path.join(out, "table"))
+    # A folder for each run: an earlier run's table may still be read.
+    out = os.path.join(workspace(spark, name, root), uuid.uuid4().hex)
+    model.write().save(os.path.join(out, "model"))
+    prepared.select(*columns).write.parquet(os.path.join(out, "table"))
     return spark.read.parquet(os.path.join(out, "table"))
 
 

@@ -53,3 +53,29 @@ def test_missing_features_are_filled_and_importance_ranks(spark):
     ranked = models.feature_importance(model, ["x1", "x2", "x3"], k=3)
     assert [r[0] for r in ranked] == [1, 2, 3]
     assert sum(r[2] for r in ranked) == pytest.approx(1.0)
+
+
+def test_shapley_values_equal_the_sum_over_coalitions():
+    import itertools
+    from math import factorial
+    # A small tree made up for the test: feature 0, then 1, then 0 again, and 2.
+    tree = {"feat": np.array([0, 1, 2, 0, -1, -1, -1, -1, -1]), "thr": np.array([0.5, 0.3, 0.7, 0.2, 0, 0, 0, 0, 0]),
+            "left": np.array([1, 3, 5, 7, -1, -1, -1, -1, -1]), "right": np.array([2, 4, 6, 8, -1, -1, -1, -1, -1]),
+            "cover": np.array([100, 60, 40, 45, 15, 10, 30, 20, 25.]), "value": np.array([0, 0, 0, 0, 2., -1, 3, 5, 0.5])}
+
+    def expected(node, row, known):
+        if tree["left"][node] < 0:
+            return tree["value"][node]
+        children = (tree["left"][node], tree["right"][node])
+        if tree["feat"][node] in known:
+            return expected(children[int(row[tree["feat"][node]] > tree["thr"][node])], row, known)
+        return sum(tree["cover"][c] / tree["cover"][node] * expected(c, row, known) for c in children)
+
+    rows = np.random.default_rng(1).random((20, 3))
+    got = treeshap.shap_values([tree], rows, 3)
+    for row, values in zip(rows, got):
+        for i in range(3):
+            others = [j for j in range(3) if j != i]
+            exact = sum(factorial(k) * factorial(2 - k) / 6 * (expected(0, row, {*s, i}) - expected(0, row, set(s)))
+                        for k in range(3) for s in itertools.combinations(others, k))
+            assert abs(values[i] - exact) < 1e-12
