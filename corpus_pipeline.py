@@ -26,7 +26,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The first document of each group linked by a similarity of 0.8 over five-word shingles."""
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    # Written with its numbers: they must be the same each time the rows are read.
+    rows = write_once(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
     groups = near_duplicates(rows, id_col="_row", width=5, percent=80)
     first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_first"))
     return rows.join(first, F.col("_row") == F.col("_first"), "left_semi").drop("_row")

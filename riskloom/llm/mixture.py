@@ -78,10 +78,11 @@ def _slots(spark, blocks: Sequence[int]) -> DataFrame:
 
 
 def schedule(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: float = 3, block_words: int = 2048,
-             id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> tuple[DataFrame, DataFrame]:
+             id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+             row_col: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The documents with their sizes and targets, and the pieces of the mix.
 
-    Documents: ``row`` (its place in the scan, the key of this table),
+    Documents: ``row`` (``row_col``, or its place in the scan; the key of this table),
     ``doc_id``, ``size`` in words, ``source_size`` and ``target`` of its source.
     Pieces: ``row``, ``copy`` (0 for the first use), ``slot``, ``words``.
 
@@ -93,7 +94,7 @@ def schedule(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: float
     """
     spark = docs.sparkSession
     sized = write_once(docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
+        (F.col(row_col) if row_col else F.monotonically_increasing_id()).alias("row"), F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
         word_count(F.col(text_col)).alias("size"), F.xxhash64(F.col(id_col), F.lit("mix")).alias("shuffled")), "sizes")
     sources = sorted(sized.groupBy("source").agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("rows")).collect(),
                      key=lambda r: (r.source is None, r.source or ""))
@@ -129,8 +130,9 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     order of the schedule. A document used for half of its words or more at
     the end of its source's share comes whole, one used for less is left out.
     """
-    sizes, pieces = schedule(docs, **options)
+    numbered = write_once(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    sizes, pieces = schedule(numbered, row_col="_row", **options)
     uses = pieces.groupBy("row", "copy").agg(F.min("slot").alias("_slot"), F.sum("words").alias("words")).join(
         sizes.select("row", "size"), "row").filter("2 * words >= size").select(F.col("row").alias("_used"), "_slot")
-    return (docs.withColumn("_row", F.monotonically_increasing_id()).join(uses, F.col("_row") == F.col("_used"))
-            .repartitionByRange("_slot").sortWithinPartitions("_slot", "_row").select(*[docs[c] for c in docs.columns]))
+    return (numbered.join(uses, F.col("_row") == F.col("_used"))
+            .repartitionByRange("_slot").sortWithinPartitions("_slot", "_row").select(*docs.columns))
