@@ -31,9 +31,10 @@ def write_once(df: DataFrame, purpose: str) -> DataFrame:
 
     Results are lazy and may read these tables until they are written, so
     the operators leave them in place; ``llm/`` below the checkpoint folder
-    may be emptied when no job is running.
+    may be emptied when no job is running. Some hold whole texts, hence the
+    denser codec.
     """
     spark = df.sparkSession
     path = new_folder(spark, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
