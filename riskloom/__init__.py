@@ -14,4 +14,4 @@ The package is organised by role:
 * ``streaming`` Structured Streaming versions of the continuous jobs.
 """
 
-__version__ = "0.1.1"
+__version__ = "0.2.0"

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import session_tz, utc_text
@@ -150,3 +150,18 @@ def service_health(probes: DataFrame) -> DataFrame:
     latest = probes.groupBy("job", "instance").agg(F.max(F.struct("scraped_at", "probe_id", "up")).alias("p"))
     return latest.select("job", "instance", F.col("p.scraped_at").alias("last_scraped_at"),
                          F.when(F.col("p.up") == 1, "UP").when(F.col("p.up") == 0, "DOWN").alias("status"))
+
+
+def service_outages(probes: DataFrame) -> DataFrame:
+    """Every unbroken run of failed probes of a (job, instance), numbered from
+    the oldest; it ends with the next probe, or not yet. An instance's probes
+    are one window: one small row every few seconds."""
+    order = Window.partitionBy("job", "instance").orderBy("scraped_at", "probe_id")
+    down = F.col("up") == 0
+    begins = down & F.coalesce(F.lag("up").over(order) != 0, F.lit(True))
+    runs = (probes.withColumns({"begins": begins.cast("int"), "next_at": F.lead("scraped_at").over(order)})
+            .withColumn("outage_no", F.sum("begins").over(order).cast("int")).filter(down))
+    return runs.groupBy("job", "instance", "outage_no").agg(
+        F.min("scraped_at").alias("started_at"),
+        F.max_by("next_at", F.struct("scraped_at", "probe_id")).alias("ended_at"),
+        F.count(F.lit(1)).alias("failed_probes"))

@@ -314,3 +314,25 @@ def approx_quantiles_by(df: DataFrame, col: str, by: str, qs: Sequence[float],
     return agg.select(by, "n", F.posexplode("_qs").alias("_i", col)).select(
         by, F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("_i") + 1).alias("q"),
         col, "n")
+
+
+def daily_profile(df: DataFrame, label: str = "isFraud") -> DataFrame:
+    """Transactions, frauds and fraud rate per day (24 steps; step 0 is in day 0)."""
+    rows = df.filter(F.col("step").isNotNull() & F.col(label).isin(0, 1))
+    return rows.groupBy(F.floor(F.col("step") / 24).cast("int").alias("day")).agg(
+        F.count(F.lit(1)).alias("txn_count"), F.count_if(F.col(label) == 1).alias("n_fraud")).withColumn(
+        "fraud_rate", F.col("n_fraud") / F.col("txn_count"))
+
+
+def ledger_histograms(df: DataFrame, bins: int = 50) -> DataFrame:
+    """Equal-width histograms of the amounts' base-10 logarithm and of each
+    payer's number and total of transactions. A measure without values has no rows."""
+    amount = _value(df, "amount")
+    payers = materialize(df.filter(F.col("nameOrig").isNotNull()).groupBy("nameOrig").agg(
+        F.count(F.lit(1)).alias("txns_per_customer"),
+        round_half_even(F.coalesce(F.sum(amount), F.lit(0.0)), 2).alias("amount_per_customer")))
+    logs = df.select(F.when(amount > 0, F.log10(amount)).alias("log10_amount"))
+    parts = [histogram(source, name, bins).filter(F.col("lower").isNotNull()).select(
+        F.lit(name).alias("measure"), "bin", "lower", "upper", "count")
+        for source, name in ((logs, "log10_amount"), (payers, "txns_per_customer"), (payers, "amount_per_customer"))]
+    return parts[0].union(parts[1]).union(parts[2])

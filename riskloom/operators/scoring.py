@@ -124,6 +124,13 @@ def enhanced_credit_scorecard() -> Scorecard:
 # Action per enhanced band: verify (lower limits), monitor, standard terms.
 BAND_ACTIONS = {"HIGH": "verify", "MEDIUM": "monitor", "LOW": "standard"}
 
+# Recommendation stored with an assessment of each band.
+BAND_RECOMMENDATIONS = {
+    "HIGH": "Credit application requires additional verification and documentation. Consider lower credit limits.",
+    "MEDIUM": "Standard credit evaluation process. Monitor transaction patterns closely.",
+    "LOW": "Low risk profile. Eligible for standard credit products and terms.",
+}
+
 
 def score_credit_enhanced(df: DataFrame) -> DataFrame:
     """Enhanced credit scorecard: risk_score, band, action and a short note."""

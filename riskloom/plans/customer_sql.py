@@ -77,3 +77,12 @@ SELECT window_start, endpoint, requests, errors, requests / 300.0 AS rps, errors
 FROM (SELECT time_bucket(INTERVAL 5 MINUTE, created_at) AS window_start, endpoint,
              count(*) AS requests, count(*) FILTER (WHERE status_code >= 400) AS errors
       FROM api_logs GROUP BY 1, 2) w"""
+
+SERVICE_OUTAGES_SQL = """
+WITH ordered AS (
+  SELECT *, row_number() OVER w - row_number() OVER (PARTITION BY job, instance, up ORDER BY scraped_at, probe_id) AS run,
+         lead(scraped_at) OVER w AS next_at, lead(up) OVER w AS next_up
+  FROM health_probes WINDOW w AS (PARTITION BY job, instance ORDER BY scraped_at, probe_id))
+SELECT job, instance, CAST(row_number() OVER (PARTITION BY job, instance ORDER BY min(scraped_at), run) AS INT) AS outage_no,
+       min(scraped_at) AS started_at, max(next_at) FILTER (next_up <> 0) AS ended_at, count(*) AS failed_probes
+FROM ordered WHERE up = 0 GROUP BY job, instance, run"""

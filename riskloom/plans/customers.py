@@ -8,10 +8,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators import customers, requests, scoring
+from riskloom.functions.columns import materialize
+from riskloom.operators import credit, customers, requests, scoring
 from riskloom.session import workspace
 from riskloom.sources.sinks import insert_new
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_ledger, read_table, valid_ledger_rows
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -228,16 +229,39 @@ def assess_customers(spark: SparkSession, root: str, target: str | None = None)
     created = result.filter(F.col("status") == "created")
     insert_new(customers.new_profiles(created, profiles), os.path.join(target, "customer_profiles"),
                ["customer_id"])
-    log = result.filter(assessed).select(
-        customers.stable_id(F.col("request_id").cast("string")).alias("id"), "request_id",
-        "customer_id", *customers.ASSESSMENT_INPUTS, "risk_score",
-        F.col("band").alias("risk_category"),
-        F.to_json("contributions").alias("shap_values"), F.lit("rules-enhanced-v1").alias("model_version"),
-        F.col("assessment_note").alias("assessment_notes"),
-        F.col("action").alias("recommendation"), F.col("received_at").alias("created_at"))
+    log = customers.assessment_records(result.filter(assessed).withColumn("created_at", F.col("received_at")),
+                                       F.col("request_id").cast("string"))
     insert_new(log, os.path.join(target, "credit_assessments"), ["request_id"])
     decisions = os.path.join(target, f"decisions-{uuid.uuid4().hex}")
     result.select("request_id", "customer_id", "status", "risk_score", "band", "action",
                   "contributions").write.parquet(decisions)
     result.unpersist()
     return spark.read.parquet(decisions)
+
+
+def record_credit_assessments(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The assessments that scored credit requests add to the assessment table."""
+    target = target or workspace(spark, "record_credit_assessments", root)
+    assess_customers(spark, root, target)
+    return spark.read.parquet(os.path.join(target, "credit_assessments")).select(
+        "request_id", "user_id", "customer_id", *customers.ASSESSMENT_INPUTS, "risk_score", "risk_category",
+        "shap_values", "model_version", "assessment_notes", "recommendation", "created_at")
+
+
+def reassess_customers(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Score every active customer from the ledger, compare with the newest
+    stored assessment and store the new one, once for each state of the ledger."""
+    target = target or workspace(spark, "reassess_customers", root)
+    active = _t(spark, root, "customer_profiles").filter("is_active").select("customer_id")
+    payers = credit.credit_features(valid_ledger_rows(read_ledger(spark, root), ["nameOrig", "step", "amount", "isFraud"]))
+    scored = materialize(scoring.credit_step_contributions(scoring.score_credit_enhanced(
+        payers.withColumnRenamed("nameOrig", "customer_id").join(active, "customer_id"))))
+    state = F.to_json(F.struct("customer_id", *customers.ASSESSMENT_INPUTS))
+    insert_new(customers.assessment_records(scored.withColumn("created_at", F.current_timestamp()), state),
+               os.path.join(target, "credit_assessments"), ["id"])
+    newest = _t(spark, root, "credit_assessments").groupBy("customer_id").agg(F.min(F.struct(
+        (-F.unix_micros("created_at")).alias("age"), "id", "risk_score", "created_at")).alias("last"))
+    return scored.join(newest, "customer_id", "left").select(
+        "customer_id", "risk_score", F.col("band").alias("risk_category"),
+        F.col("last.risk_score").alias("previous_score"), F.col("last.created_at").alias("previous_at"),
+        (F.col("risk_score") - F.col("last.risk_score")).alias("change"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators import profile
+from riskloom.operators import funds, profile
 from riskloom.sources.tables import (NUMERIC_LEDGER_COLUMNS, ledger_rows, read_ledger,
                                      read_table)
 
@@ -138,3 +138,16 @@ def ledger_stats(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.col("type_counts"), F.create_map().cast("map<string,bigint>")).alias("type_counts"),
         F.col("total_assessments"),
         F.least(F.col("total_assessments"), F.lit(10).cast("long")).alias("recent_assessments"))
+
+
+def daily_fraud_profile(spark: SparkSession, root: str) -> DataFrame:
+    return profile.daily_profile(_ledger(spark, root, ["step", "isFraud"]))
+
+
+def ledger_histograms(spark: SparkSession, root: str) -> DataFrame:
+    return profile.ledger_histograms(_ledger(spark, root, ["nameOrig", "amount"]))
+
+
+def trace_fraud_funds(spark: SparkSession, root: str) -> DataFrame:
+    """Where the money of fraudulent transfers went, and how much was cashed out."""
+    return funds.trace_fraud_funds(_ledger(spark, root, ["type", "amount", "nameOrig", "nameDest", "isFraud", "ts"]))

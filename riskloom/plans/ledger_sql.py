@@ -303,3 +303,26 @@ SELECT m.scorecard,
        coalesce(tp::DOUBLE / nullif(tp + fn, 0), 0) AS recall,
        coalesce(2 * tp::DOUBLE / nullif(2 * tp + fp + fn, 0), 0) AS f1, auc.auc, brier
 FROM m JOIN auc USING (scorecard)"""
+
+DAILY_FRAUD_PROFILE_SQL = f"""
+SELECT CAST(step // 24 AS INT) AS day, count(*) AS txn_count, count(*) FILTER (isFraud = 1) AS n_fraud,
+       count(*) FILTER (isFraud = 1) / count(*) AS fraud_rate
+FROM {LEDGER} l WHERE step IS NOT NULL AND isFraud IN (0, 1) GROUP BY 1"""
+
+LEDGER_HISTOGRAMS_SQL = f"""
+WITH payers AS (
+  SELECT count(*) AS n, round_even(coalesce(sum(amount) FILTER (NOT {is_nan('amount')}), 0), 2) AS total
+  FROM {LEDGER} l WHERE nameOrig IS NOT NULL GROUP BY nameOrig),
+vals AS (
+  SELECT 'log10_amount' AS measure, log10(amount) AS v FROM {LEDGER} l WHERE amount > 0 AND NOT {is_nan('amount')}
+  UNION ALL SELECT 'txns_per_customer', n FROM payers
+  UNION ALL SELECT 'amount_per_customer', total FROM payers),
+spans AS (
+  SELECT measure, min(v) - (min(v) = max(v))::INT * 0.5 AS lo, max(v) + (min(v) = max(v))::INT * 0.5 AS hi
+  FROM vals GROUP BY measure),
+bins AS (
+  SELECT measure, CAST(i AS INT) AS bin, lo + i * ((hi - lo) / 50) AS lower, lo + (i + 1) * ((hi - lo) / 50) AS upper
+  FROM spans, range(50) r(i))
+SELECT b.measure, bin, lower, upper, count(v) AS count
+FROM bins b LEFT JOIN vals v ON b.measure = v.measure AND (v >= lower OR bin = 0) AND (v < upper OR bin = 49)
+GROUP BY ALL"""

@@ -1,7 +1,7 @@
 """Model training, scoring, explanation and evaluation jobs.
 
 Trained artifacts live in the job's workspace folder; a job that needs a
-model trains it once and later jobs over the same tables reuse it.
+model trains it once, and later jobs reuse it until the ledger changes.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import os
 import random
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -17,18 +18,23 @@ from pyspark.sql import functions as F
 from riskloom.operators import credit, evaluate, models, prepare, requests, split, treeshap
 from riskloom.plans.preparation import (LEDGER_COLUMNS, TEST_VALIDATION, preprocess_quick)
 from riskloom.session import workspace
-from riskloom.sources.sinks import insert_new, path_exists
-from riskloom.sources.tables import read_ledger, read_table, valid_ledger_rows
+from riskloom.sources.sinks import input_version, insert_new, path_exists
+from riskloom.sources.tables import read_ledger, read_table, table_path, valid_ledger_rows
 
 MODEL_VERSION = "v1.0"
 
 
-def _record_metrics(spark: SparkSession, root: str, row: DataFrame) -> None:
+def _folder(spark: SparkSession, job: str, root: str, *settings: str) -> str:
+    """The job's folder for the ledger as it is now: a changed ledger gets new models."""
+    return workspace(spark, job, root, input_version(spark, table_path(root, "bank_txns")), *settings)
+
+
+def _record_metrics(spark: SparkSession, root: str, row: DataFrame, table: str = "model_metrics") -> None:
     """Append a metrics row once per (model, version) and export all rows as JSON."""
-    base = workspace(spark, "model_metrics", root)
+    base = _folder(spark, table, root)
     insert_new(row, os.path.join(base, "table"), ["model_name", "model_version"])
-    spark.read.parquet(os.path.join(base, "table")).coalesce(1).write.mode("overwrite").json(
-        os.path.join(base, "json"))
+    spark.read.parquet(os.path.join(base, "table")).coalesce(1).write.json(
+        os.path.join(base, f"json-{uuid.uuid4().hex}"))
 
 
 def _fraud_clean(spark: SparkSession, root: str, threshold: float | None = None):
@@ -45,7 +51,7 @@ def _fraud_clean(spark: SparkSession, root: str, threshold: float | None = None)
 def fraud_artifacts(spark: SparkSession, root: str) -> str:
     """Train (once) the fraud model on the training split and keep model,
     feature order, parameters, trim threshold and scored held-out rows."""
-    base = workspace(spark, "fraud_model", root, MODEL_VERSION, repr(models.FRAUD_PARAMS))
+    base = _folder(spark, "fraud_model", root, MODEL_VERSION, repr(models.FRAUD_PARAMS))
     if path_exists(spark, os.path.join(base, "holdout", "_SUCCESS")):
         return base
     feats, threshold = _fraud_clean(spark, root)
@@ -111,7 +117,7 @@ def evaluate_fraud_model(spark: SparkSession, root: str) -> DataFrame:
 
 def credit_artifacts(spark: SparkSession, root: str) -> str:
     """Train (once) the per-payer credit model on a stratified 80/20 split."""
-    base = workspace(spark, "credit_model", root, MODEL_VERSION, repr(models.CREDIT_PARAMS))
+    base = _folder(spark, "credit_model", root, MODEL_VERSION, repr(models.CREDIT_PARAMS))
     if path_exists(spark, os.path.join(base, "holdout", "_SUCCESS")):
         return base
     rows = valid_ledger_rows(read_ledger(spark, root), ["nameOrig", "step", "amount", "isFraud"])
@@ -143,6 +149,8 @@ def train_credit_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def evaluate_credit_model(spark: SparkSession, root: str) -> DataFrame:
+    """AUC, losses and calibration error on held-out payers, also stored as a
+    metrics row and exported as JSON."""
     base = credit_artifacts(spark, root)
     held = spark.read.parquet(os.path.join(base, "holdout"))
     lsp = held.select(F.col("credit_risk").alias("label"), F.col("probability").alias("score"),
@@ -150,9 +158,11 @@ def evaluate_credit_model(spark: SparkSession, root: str) -> DataFrame:
     auc = evaluate.roc_auc(lsp).select(F.col("auc").alias("auc_roc"))
     losses = evaluate.probability_losses(lsp)
     ece = evaluate.calibration_error(lsp).select(F.col("ece").alias("calibration_error"))
-    return auc.crossJoin(losses).crossJoin(ece).select(
+    out = auc.crossJoin(losses).crossJoin(ece).select(
         F.lit("credit_gbt").alias("model_name"), "auc_roc", "log_loss", "calibration_error",
         F.col("brier").alias("brier_score"))
+    _record_metrics(spark, root, out.withColumn("model_version", F.lit(MODEL_VERSION)), "credit_evaluation")
+    return out
 
 
 def shap_importance(spark: SparkSession, root: str) -> DataFrame:
@@ -166,11 +176,9 @@ def shap_importance(spark: SparkSession, root: str) -> DataFrame:
     return treeshap.shap_importance(explained, features, k=5)
 
 
-def score_credit_model(spark: SparkSession, root: str) -> DataFrame:
+def _scored_credit_requests(spark: SparkSession, root: str, model: PipelineModel) -> DataFrame:
     """Score model-route credit requests after estimating the two features
     the requests lack (deviation and active days)."""
-    base = credit_artifacts(spark, root)
-    model = PipelineModel.load(os.path.join(base, "model"))
     coerced = requests.coerce_credit_requests(read_table(spark, root, "score_requests"),
                                               [requests.CREDIT_MODEL_ROUTE])
     ok = coerced.filter(F.col("error").isNull())
@@ -179,16 +187,32 @@ def score_credit_model(spark: SparkSession, root: str) -> DataFrame:
                              F.col("amount_sum") / F.col("amount_count") * F.lit(0.1)).otherwise(F.lit(0.0)),
         "days_active": F.greatest(F.lit(1.0), F.col("amount_count") /
                                   F.greatest(F.lit(1.0), F.col("daily_transaction_count")))})
-    scored = models.predict(model, est, ["request_id", "amount_std", "days_active"])
+    scored = models.predict(model, est, ["request_id", "customer_id", "amount_std", "days_active"])
     p = F.col("probability")
-    return scored.select("request_id", "amount_std", "days_active", p.alias("risk_score"),
+    return scored.select("request_id", "customer_id", "amount_std", "days_active", p.alias("risk_score"),
                          F.when(p >= 0.7, "HIGH").when(p >= 0.4, "MEDIUM").otherwise("LOW").alias("risk_category"))
 
 
+def score_credit_model(spark: SparkSession, root: str) -> DataFrame:
+    model = PipelineModel.load(os.path.join(credit_artifacts(spark, root), "model"))
+    return _scored_credit_requests(spark, root, model).drop("customer_id")
+
+
+def explain_credit_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Model-scored credit requests with the importance of every feature of the model."""
+    base = credit_artifacts(spark, root)
+    model = PipelineModel.load(os.path.join(base, "model"))
+    features = models.load_meta(spark, base)["features"]
+    weights = [F.lit(x) for _, name, value in models.feature_importance(model, features, len(features))
+               for x in (name, value)]
+    return _scored_credit_requests(spark, root, model).select(
+        "request_id", "customer_id", "risk_score", "risk_category", F.create_map(*weights).alias("importances"))
+
+
 def quick_artifacts(spark: SparkSession, root: str) -> str:
     """Train (once) the quick fraud and credit models on a plain 80/20
     hash split of the quickly prepared rows."""
-    base = workspace(spark, "quick_models", root, MODEL_VERSION, repr(models.QUICK_FRAUD_PARAMS),
+    base = _folder(spark, "quick_models", root, MODEL_VERSION, repr(models.QUICK_FRAUD_PARAMS),
                      repr(models.QUICK_CREDIT_PARAMS))
     if path_exists(spark, os.path.join(base, "aucs", "_SUCCESS")):
         return base
@@ -244,7 +268,7 @@ def tune_fraud_model(spark: SparkSession, root: str, n_trials: int = 3,
     refitted on train plus validation and saved. One row per trial."""
     from riskloom.plans.preparation import fraud_feature_frame
     space = space or {**SEARCH_SPACE, "trees": (20, 60)}
-    base = workspace(spark, "tune_fraud_model", root, MODEL_VERSION, repr(space), str(n_trials))
+    base = _folder(spark, "tune_fraud_model", root, MODEL_VERSION, repr(space), str(n_trials))
     if path_exists(spark, os.path.join(base, "trials", "_SUCCESS")):
         return spark.read.parquet(os.path.join(base, "trials"))
     features_df = fraud_feature_frame(spark, root)
@@ -283,7 +307,7 @@ def model_metrics(spark: SparkSession, root: str) -> DataFrame:
     held-out rows when the fraud and credit models are trained."""
     fraud_artifacts(spark, root)
     credit_artifacts(spark, root)
-    base = workspace(spark, "model_metrics", root)
+    base = _folder(spark, "model_metrics", root)
     return spark.read.parquet(os.path.join(base, "table")).select(
         "model_name", "model_version", "auc_score", "accuracy", "precision", "recall", "f1_score",
         "training_data_size", "feature_count", "training_time_seconds")

@@ -42,3 +42,7 @@ def latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def service_health(spark: SparkSession, root: str) -> DataFrame:
     return monitor.service_health(read_table(spark, root, "health_probes"))
+
+
+def service_outages(spark: SparkSession, root: str) -> DataFrame:
+    return monitor.service_outages(read_table(spark, root, "health_probes"))

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import credit, prepare, profile, split
 from riskloom.session import workspace
+from riskloom.sources.ledger_files import parse_ledger_files
 from riskloom.sources.sinks import insert_new
-from riskloom.sources.tables import (SCHEMAS, TXN_TYPES, amount_present, ledger_rows,
-                                     read_ledger, valid_ledger_rows)
+from riskloom.sources.tables import (LEDGER_CSV_COLUMNS, SCHEMAS, TXN_TYPES, amount_present, ledger_rows,
+                                     read_ledger, read_table, valid_ledger_rows)
 
 LEDGER_COLUMNS = [f.name for f in SCHEMAS["bank_txns"].fields]
 
@@ -168,3 +169,11 @@ def split_dataset(spark: SparkSession, root: str) -> DataFrame:
     valid = valid_ledger_rows(read_ledger(spark, root), ["isFraud"])
     return split.split_dataset(valid, "txn_id", TEST_VALIDATION, stratify="isFraud").select(
         "txn_id", "isFraud", "split")
+
+
+def ingest_ledger_files(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load delivered CSV exports into a typed transaction table, with
+    malformed lines in its quarantine partition. A rerun adds nothing."""
+    target = target or workspace(spark, "ingest_ledger_files", root)
+    insert_new(parse_ledger_files(read_table(spark, root, "ledger_files")), target, ["txn_id"], partition_by=["status"])
+    return spark.read.parquet(target).filter("status = 'valid'").select("txn_id", *LEDGER_CSV_COLUMNS)

@@ -50,3 +50,10 @@ def insert_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str
 def snapshot_path(base: str, version: str) -> str:
     """A new, never-overwritten snapshot folder under ``base``."""
     return os.path.join(base, f"snapshot={version}")
+
+
+def input_version(spark: SparkSession, path: str) -> str:
+    """Changes when the file or folder at ``path`` is written anew or grows."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return f"{files.getFileStatus(p).getModificationTime()}-{files.getContentSummary(p).getLength()}"

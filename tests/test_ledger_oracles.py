@@ -22,6 +22,8 @@ CASES = [
     (ledger_profile.fraud_by_type, ledger_sql.FRAUD_BY_TYPE_SQL),
     (ledger_profile.high_risk_types, ledger_sql.HIGH_RISK_TYPES_SQL),
     (ledger_profile.time_profile, ledger_sql.TIME_PROFILE_SQL),
+    (ledger_profile.daily_fraud_profile, ledger_sql.DAILY_FRAUD_PROFILE_SQL),
+    (ledger_profile.ledger_histograms, ledger_sql.LEDGER_HISTOGRAMS_SQL),
     (ledger_profile.customer_stats, ledger_sql.CUSTOMER_STATS_SQL),
     (ledger_profile.customer_activity, ledger_sql.CUSTOMER_ACTIVITY_SQL),
     (ledger_profile.top_customers, ledger_sql.TOP_CUSTOMERS_SQL),
@@ -45,6 +47,7 @@ CASES = [
     (monitoring.trim_history, customer_sql.TRIM_HISTORY_SQL),
     (monitoring.classify_intent, customer_sql.CLASSIFY_INTENT_SQL),
     (monitoring.service_health, customer_sql.SERVICE_HEALTH_SQL),
+    (monitoring.service_outages, customer_sql.SERVICE_OUTAGES_SQL),
     (monitoring.request_rates, customer_sql.REQUEST_RATES_SQL),
     (streaming_jobs.request_totals, customer_sql.REQUEST_TOTALS_SQL),
 ]
