@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.functions.columns import stack_rows
+from riskloom.functions.columns import materialize, stack_rows
 from riskloom.functions.quantiles import exact_quantile_row
 from riskloom.operators.scaling import PopulationScaler
 from riskloom.sources.tables import TXN_TYPES
@@ -144,10 +144,12 @@ def derive_features(df: DataFrame, with_sqrt: bool) -> DataFrame:
 def preprocess_full(valid: DataFrame) -> tuple[DataFrame, DataFrame, PipelineModel]:
     """Full preparation of valid rows: validate (stop on failure), drop
     incomplete rows, trim amounts above the 0.999 quantile, drop zero
-    non-fraud amounts, derive features, fit encoder and scaler.
+    non-fraud amounts, derive features, fit encoder and scaler. Each of
+    these passes reads one written copy of the rows.
 
     Returns (unscaled feature frame, scaled frame, fitted model).
     """
+    valid = materialize(valid)
     assert_valid(valid)
     kept = drop_zero_amounts(trim_outliers(drop_incomplete(valid)))
     features = derive_features(kept, with_sqrt=True)
@@ -158,7 +160,7 @@ def preprocess_full(valid: DataFrame) -> tuple[DataFrame, DataFrame, PipelineMod
 def preprocess_quick(rows: DataFrame) -> tuple[DataFrame, DataFrame, PipelineModel]:
     """Quick preparation: drop incomplete rows, derive features (no square
     root), fit encoder and scaler. No validation or trimming."""
-    features = derive_features(drop_incomplete(rows), with_sqrt=False)
+    features = derive_features(materialize(drop_incomplete(rows)), with_sqrt=False)
     model = preparation_pipeline(QUICK_SCALED).fit(features)
     return features, apply_preparation(model, features), model
 
@@ -171,7 +173,7 @@ def preprocess_sampled(rows: DataFrame, head: int = 50_000, n: int = 1_000,
 
     Both fitting sets are bounded top-k selections; every row is transformed.
     """
-    features = derive_features(drop_incomplete(rows), with_sqrt=False)
+    features = derive_features(materialize(drop_incomplete(rows)), with_sqrt=False)
     first = features.orderBy("txn_id").limit(head)
     encoder = type_encoder().fit(first)
     sample = (first.withColumn("_h", F.xxhash64(F.col("txn_id"), F.lit(seed)))

@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import materialize
 from riskloom.operators import credit, prepare, profile, split
 from riskloom.session import workspace
 from riskloom.sources.ledger_files import parse_ledger_files
@@ -120,6 +121,8 @@ def compare_datasets(spark: SparkSession, root: str) -> DataFrame:
     return profile.compare_datasets(read_ledger(spark, root), preprocess_full(spark, root))
 
 
+FRAUD_INPUTS = ["step", "type", "amount", "nameOrig", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest",
+                "newbalanceDest"]
 FEATURE_FRAME = ["txn_id", "amount", "log_amount", "amount_rounded", "hour", "day", "step",
                  "balance_change_orig", "balance_ratio_orig", "balance_change_dest",
                  "balance_ratio_dest", "rolling_count", "type_CASH_IN", "type_CASH_OUT",
@@ -129,7 +132,8 @@ FEATURE_FRAME = ["txn_id", "amount", "log_amount", "amount_rounded", "hour", "da
 
 def fraud_feature_frame(spark: SparkSession, root: str) -> DataFrame:
     """Ordered fraud-model features for every valid row."""
-    valid = valid_ledger_rows(read_ledger(spark, root), LEDGER_COLUMNS)
+    # The rolling count reads the rows twice: once to count, once to join the counts back.
+    valid = materialize(valid_ledger_rows(read_ledger(spark, root), FRAUD_INPUTS))
     features = prepare.rolling_count(prepare.extended_features(valid))
     return prepare.select_fraud_features(features).select(*FEATURE_FRAME)
 

@@ -22,6 +22,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def finished_writes(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching the glob ``pattern`` whose write was committed, by name."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(pattern, "_SUCCESS"))
+    found = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker)
+    return sorted(f.getPath().getParent().toString() for f in found or [])
+
+
 def read_existing(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     if not path_exists(spark, path):
         return None
