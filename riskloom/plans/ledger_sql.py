@@ -326,3 +326,53 @@ bins AS (
 SELECT b.measure, bin, lower, upper, count(v) AS count
 FROM bins b LEFT JOIN vals v ON b.measure = v.measure AND (v >= lower OR bin = 0) AND (v < upper OR bin = 49)
 GROUP BY ALL"""
+
+_BALANCES = ["oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest"]
+
+
+def _complete(source: str) -> str:
+    """Rows of ``source`` with a value in every column."""
+    names = ["step", "type", "amount", "nameOrig", "nameDest", "isFraud", *_BALANCES]
+    return f"(SELECT * FROM {source} r WHERE " + " AND ".join(
+        [f"{c} IS NOT NULL" for c in names] + [f"NOT {is_nan(c)}" for c in ["step", "amount", *_BALANCES]]) + ")"
+
+
+def _prepared(kept: str, square_root: str = "") -> str:
+    """``kept`` with derived columns and its numeric columns standardised."""
+    scaled = ["amount", "amount_log", "step", *_BALANCES, "balance_diff_orig", "balance_diff_dest"]
+    scaled += ["amount_sqrt"] if square_root else []
+    # The square root of a negative amount is NaN and takes no part in mean and deviation.
+    number = "CASE WHEN NOT isnan({0}) THEN {0} END"
+    replaced = ", ".join(f"({c} - avg({number.format(c)}) OVER ()) / "
+                         f"coalesce(nullif(stddev_pop({number.format(c)}) OVER (), 0), 1) AS {c}" for c in scaled)
+    return f"""SELECT * REPLACE ({replaced}) FROM (
+  SELECT *, CASE WHEN amount > -1 THEN ln(1 + amount) END AS amount_log, {square_root}
+    oldbalanceOrg - newbalanceOrig AS balance_diff_orig, newbalanceDest - oldbalanceDest AS balance_diff_dest,
+    CAST(fmod(amount, 1000) = 0 AS INT) AS is_round_amount,
+    CAST(type IN ('TRANSFER', 'CASH_OUT') AS INT) AS is_transfer_or_cash_out,
+    CAST(oldbalanceOrg = 0 AS INT) AS orig_balance_zero, CAST(oldbalanceDest = 0 AS INT) AS dest_balance_zero,
+    CAST(dense_rank() OVER (ORDER BY type) - 1 AS INT) AS type_encoded
+  FROM {kept} k) f"""
+
+
+PREPROCESS_FULL_SQL = _prepared(f"""(SELECT * FROM {_complete(VALID)} c
+    WHERE amount <= (SELECT quantile_cont(amount, 0.999) FROM {_complete(VALID)} c)
+      AND NOT (amount = 0 AND isFraud = 0))""",
+    "CASE WHEN amount >= 0 THEN sqrt(amount) ELSE 'nan'::DOUBLE END AS amount_sqrt,")
+
+PREPROCESS_QUICK_SQL = _prepared(_complete(LEDGER))
+
+TRANSACTION_CREDIT_LABELS_SQL = f"""
+WITH q AS ({PREPROCESS_QUICK_SQL})
+SELECT txn_id, CAST(amount > (SELECT quantile_cont(amount, 0.8) FROM q) AND balance_diff_orig < 0 AS INT) AS credit_label
+FROM q"""
+
+DISTINCT_PAYERS_SQL = f"""
+SELECT CAST(floor(step / 24) AS INT) AS day, count(*) AS "rows", count(DISTINCT nameOrig) AS payers,
+  count(DISTINCT nameDest) AS receivers
+FROM {LEDGER} l WHERE step IS NOT NULL GROUP BY 1"""
+
+LEDGER_STATS_SQL = f"""
+SELECT count(*) AS total_transactions, count(*) FILTER (isFraud = 1) AS fraud_transactions,
+  (SELECT count(*) FROM credit_assessments) AS total_assessments
+FROM {LEDGER} l"""
