@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.columns import materialize
 from riskloom.operators import funds, profile
 from riskloom.sources.tables import (NUMERIC_LEDGER_COLUMNS, ledger_rows, read_ledger,
                                      read_table)
@@ -96,8 +97,8 @@ def approx_distinct_payers(spark: SparkSession, root: str, exact_below: int = 10
     estimate is under ``exact_below`` are recounted exactly with a
     two-level aggregate restricted to those days (one row per day is
     broadcast to pick them)."""
-    rows = (_ledger(spark, root, ["step", "nameOrig", "nameDest"]).filter(F.col("step").isNotNull())
-            .withColumn("day", F.floor(F.col("step") / 24).cast("int")))
+    rows = materialize(_ledger(spark, root, ["step", "nameOrig", "nameDest"]).filter(F.col("step").isNotNull())
+                       .withColumn("day", F.floor(F.col("step") / 24).cast("int")))
     est = rows.groupBy("day").agg(F.count(F.lit(1)).alias("rows"),
                                   F.approx_count_distinct("nameOrig", 0.01).alias("payers_est"),
                                   F.approx_count_distinct("nameDest", 0.01).alias("receivers_est"))
