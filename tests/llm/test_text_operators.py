@@ -143,3 +143,16 @@ def test_class_model_counts_and_gain(docs):
         assert math.isclose(got[i].base_score, sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in text), abs_tol=1e-6)
         assert got[i].score < 0
     assert sum(r.score for r in got.values()) > sum(r.base_score for r in got.values())
+
+
+@pytest.mark.parametrize("common_share", [class_lm.COMMON_SHARE, class_lm.OWN_SHARE])
+def test_rare_words_are_classed_by_their_neighbours(spark, monkeypatch, common_share):
+    monkeypatch.setattr(class_lm, "COMMON_SHARE", common_share)
+    # Invented words, each seen once and all with one ending: some stand where "town" does, the others where "red" does.
+    frames = ("we walked to {} yesterday", "a very {} stone fell")
+    texts = [(i, frames[i % 2].format(f"x{i}ing" if i % 4 < 2 else ("town", "red")[i % 2])) for i in range(12_000)]
+    model = class_lm.fit_classes(spark.createDataFrame(texts, "doc_id long, text string").repartition(4), n_classes=12)
+    asked = [(i, frames[i // 2].format(f"x{100 + i % 2}ing")) for i in range(4)]
+    got = {r.doc_id: r for r in class_lm.score_documents(spark.createDataFrame(asked, "doc_id long, text string"), model).collect()}
+    assert all(r.n_known == r.n_tokens for r in got.values())
+    assert got[0].score > got[1].score + 1 and got[3].score > got[2].score + 1
