@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections import deque
 from dataclasses import dataclass
 from typing import Iterator
@@ -59,20 +60,22 @@ class WordTokenizer:
     all that a ``tiktoken`` encoder needs. The split pattern always starts a new
     piece at a space that follows no other white space, so texts are cut
     there; each stretch is looked up by its hash in a table of fixed size, and
-    those not found are encoded together. Special tokens written out in a text
-    are ordinary text.
+    those not found are encoded together. Where a text has one of the
+    vocabulary's added tokens written out, it is split and takes that token's id.
     """
 
     def __init__(self, path: str):
         import tiktoken
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        special = {x["content"] for x in spec.get("added_tokens", ())}
+        special = {x["content"]: x["id"] for x in spec.get("added_tokens", ())}
+        self._added = {token.encode(): i for token, i in special.items()}
+        self._find_added = re.compile(b"|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) or rb"(?!)")
         letters = printable_bytes()
         ranks = {bytes(letters[c] for c in token): i
                  for token, i in spec["model"]["vocab"].items() if token not in special}
         self._encoder = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.ends_sentence = np.zeros(max(ranks.values()) + 1, bool)
+        self.ends_sentence = np.zeros(max([*ranks.values(), *special.values()]) + 1, bool)
         self._bytes = np.zeros(len(self.ends_sentence), np.int64)
         for token, i in ranks.items():
             self.ends_sentence[i] = token.rstrip(b"\"')")[-1:] in (b".", b"!", b"?", b"\n")
@@ -108,6 +111,22 @@ class WordTokenizer:
     def encode(self, data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some texts end to end, and how many each has. ``data``
         holds their UTF-8 bytes and ``rows`` where each begins and the last ends."""
+        text, added = data.tobytes(), []
+        if self._find_added.search(text):
+            added = [m for a, b in zip(rows[:-1].tolist(), rows[1:].tolist()) for m in self._find_added.finditer(text, a, b)]
+        if not added:
+            return self._encode_texts(data, rows)
+        starts = np.array([m.start() for m in added])
+        edges = np.sort(np.concatenate([rows, starts, [m.end() for m in added]]))
+        ids, lengths = self._encode_texts(data, edges)
+        parts = np.split(ids, np.cumsum(lengths)[:-1])
+        for part, m in zip(np.searchsorted(edges, starts, "right") - 1, added):
+            parts[part] = np.array([self._added[m[0]]], np.uint32)
+        ends = np.cumsum([0, *map(len, parts)])
+        return np.concatenate(parts), np.diff(ends[np.searchsorted(edges, rows)])
+
+    def _encode_texts(self, data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for texts without added tokens."""
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(rows) - 1, np.int64)
         space = np.flatnonzero(data == 0x20)

@@ -83,6 +83,17 @@ def test_packing_keeps_every_token_once(docs):
     assert padding < 0.05 * pieces.length.sum()
 
 
+def test_written_out_tokens_take_their_id():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    # Made up for the test: the end token inside texts, at their edges, twice, and torn between two texts.
+    texts = ["a river <|endoftext|> a stone", "<|endoftext|><|endoftext|>", "", "old  <|endoftext|>\n", "green <|endof", "text|> walks"]
+    parts = [t.encode() for t in texts]
+    ids, lengths = packing.WordTokenizer(path).encode(np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0, *map(len, parts)]))
+    expected = [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == expected
+
+
 def test_cuts_cost_least():
     rng = np.random.default_rng(2)
     for _ in range(200):
