@@ -26,7 +26,8 @@ from riskloom.llm.storage import prepare_session
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|iframe|svg|select|title)\b.*?(?:</\1\s*>|\Z)"
+    r"|<svg(?:\s(?:\"[^\"]*\"|'[^']*'|[^>\"'])*)?/>"
+    r"|<(script|style|noscript|template|textarea|iframe|svg|select|title)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"|</?([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>"
     r"|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)

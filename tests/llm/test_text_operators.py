@@ -121,6 +121,13 @@ def test_main_text(spark):
                    None: "plain é text"}
 
 
+@pytest.mark.parametrize("element", ["<svg-icon></svg-icon>", "<title-bar>", "<select-box></select-box>", "<svg/>",
+                                     '<svg class="a>b" />', "<svg><title>Not text</title></svg>"])
+def test_main_text_goes_on_after(element):
+    page = f"<article><p>A river runs.</p>{element}<p>A stone lies there.</p></article>"
+    assert main_text.main_text(page, main_text.Weights({})) == "A river runs.\n\nA stone lies there."
+
+
 def test_best_region():
     rng = random.Random(5)
     for _ in range(200):
