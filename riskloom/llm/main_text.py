@@ -43,6 +43,8 @@ _SURROUNDING_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|disqus|footer|header|menu|"
     r"nav|navbar|navigation|newsletter|notices?|popup|promo|related|replies|share|sharing|sidebar|social|sponsored|"
     r"subscribe|widget)(?:$|[\s_-])", re.IGNORECASE)
+# Elements that menus and articles alike are made of.
+SHARED = frozenset("ul ol li dl dt dd table caption thead tbody tfoot tr th td".split())
 TEXT_ELEMENTS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
 _PRIOR = 50
 
@@ -94,6 +96,24 @@ def surrounds(element: str) -> bool:
     return name in SURROUNDING or bool(names and _SURROUNDING_WORDS.search(names))
 
 
+def context(within: tuple[str, ...]) -> str:
+    """The nearest element that tells where its content belongs: a named one, or one for that purpose."""
+    for element in reversed(within):
+        name, _, names = element.partition(".")
+        if name not in SHARED and (names or name in SURROUNDING or name in ("article", "main")):
+            return element
+    return ""
+
+
+def in_context(name: str, within: tuple[str, ...]) -> str:
+    """What a tag or element is counted as: lists and tables stand for
+    something only together with what they are in. Empty if nothing tells that."""
+    if name.lstrip("</").partition(".")[0] not in SHARED:
+        return name
+    around = context(within)
+    return f"{name} in {around}" if around else name if "." in name else ""
+
+
 def count_places(page: str) -> Iterator[tuple[str, int, int]]:
     """Of a labelled page: for each element the words inside and outside the
     main text that it encloses, and for each tag (as ``<tag``) how often it
@@ -107,9 +127,10 @@ def count_places(page: str) -> Iterator[tuple[str, int, int]]:
     for run in runs:
         main = any(e.partition(".")[0] == label for e in run.within) and not any(map(surrounds, run.within))
         words = len(run.text.split())
-        for element in set(run.within):
+        for element in {in_context(e, run.within[:i]) for i, e in enumerate(run.within)} - {""}:
             yield element, words * main, words * (not main)
-        yield "<" + run.tag, int(main), int(not main)
+        if tag := in_context("<" + run.tag, run.within):
+            yield tag, int(main), int(not main)
 
 
 class Weights:
@@ -135,10 +156,11 @@ class Weights:
         """The least of the enclosing elements that tell something; ``html`` and
         ``body`` hold everything. What surrounds main text costs little: it is left
         out of the region's text anyway, and the article may go on behind it."""
-        return max(-0.1, min((self(e) for e in within if e.partition(".")[0] not in ("html", "body") and self(e)), default=0.1))
+        told = (self(in_context(e, within[:i])) for i, e in enumerate(within) if e.partition(".")[0] not in ("html", "body"))
+        return max(-0.1, min(filter(None, told), default=0.1))
 
-    def tag(self, name: str) -> float:
-        return min(-0.1, self("<" + name))
+    def tag(self, name: str, within: tuple[str, ...]) -> float:
+        return min(-0.1, self(in_context("<" + name, within)))
 
 
 def best_region(scores: list[tuple[float, float]]) -> tuple[int, int]:
@@ -159,7 +181,7 @@ def best_region(scores: list[tuple[float, float]]) -> tuple[int, int]:
 def main_text(page: str, weights: Weights) -> str:
     runs = parse(page)
     word = [weights.word(run.within) for run in runs]
-    first, end = best_region([(weights.tag(run.tag), w * len(run.text.split())) for run, w in zip(runs, word)])
+    first, end = best_region([(weights.tag(run.tag, run.within), w * len(run.text.split())) for run, w in zip(runs, word)])
     blocks: dict[int, list[str]] = {}
     for run, w in zip(runs[first:end], word[first:end]):
         if w > 0:

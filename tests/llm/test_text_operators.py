@@ -128,6 +128,19 @@ def test_main_text_goes_on_after(element):
     assert main_text.main_text(page, main_text.Weights({})) == "A river runs.\n\nA stone lies there."
 
 
+def test_lists_and_tables_of_an_article_stay():
+    menu = "<nav><ul>" + "<li><a>Home and more</a></li>" * 30 + "</ul></nav>"
+    plain = f"<body>{menu}<article><p>A river runs under the old bridge.</p></article></body>"
+    counts = collections.defaultdict(lambda: (0, 0))
+    for name, inside, outside in [x for _ in range(50) for x in main_text.count_places(plain)]:
+        counts[name] = (counts[name][0] + inside, counts[name][1] + outside)
+    page = (f"<body>{menu}<article><p>What to bring:</p><ul><li><p>A red stone</p></li><li>A blue stone</li></ul>"
+            f"<table><tr><td>Small</td><td>Bright</td></tr></table><p>Walk over the bridge.</p></article>{menu}</body>")
+    assert main_text.main_text(page, main_text.Weights(dict(counts))).split("\n\n") == [
+        "What to bring:", "A red stone", "A blue stone", "Small", "Bright", "Walk over the bridge."]
+    assert main_text.main_text('<body><ul class="menu"><li>Home</li></ul><p>A stone.</p>', main_text.Weights({})) == "A stone."
+
+
 def test_best_region():
     rng = random.Random(5)
     for _ in range(200):
