@@ -10,12 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import (class_lm, cover_tree, main_text, mixture, multi_index, packing, quality, sharding,
-                          shingle_join, warc)
+from riskloom.llm import (class_lm, cover_tree, divergence, main_text, mixture, multi_index, packing, quality, sharding,
+                          shingle_join, spelling, url_filter, warc)
 
 #: Documents scored from here on count as good.
 GOOD_SCORE = 0.3
 SHARD_BYTES = 64 << 20
+#: Sites and folders whose pages are wanted or not.
+URL_RULES = [url_filter.Rule.parse(allow, text) for allow, text in (
+    (True, "org/"), (False, "example.org/es/"), (False, "example.org/en/1"), (True, "com/fr/"), (False, "com/de/"))]
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -87,3 +90,20 @@ def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
     docs, held_out = read(spark, root, "documents"), id_remainder(7) == 2
     scores = class_lm.score_documents(docs, class_lm.fit_classes(docs.filter(~held_out)))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Words of at least five letters that occur three times or more, with the more frequent word each may be a
+    variant of. Some made-up typing errors are added to the texts."""
+    words = spelling.count_runs(read(spark, root, "documents"), typo_every=97, min_letters=5)
+    return spelling.group_spellings(words.filter("n >= 3"))
+
+
+def judged_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's address is allowed, by rule or by what it looks like."""
+    return url_filter.judge_urls(read(spark, root, "pages"), URL_RULES)
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ, and the words that set each apart."""
+    return divergence.source_divergence(read(spark, root, "documents"))
