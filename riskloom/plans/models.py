@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import json
 import os
-import random
 import uuid
 
 from pyspark.ml import PipelineModel
@@ -24,14 +23,14 @@ from riskloom.sources.tables import read_ledger, read_table, table_path, valid_l
 MODEL_VERSION = "v1.0"
 
 
-def _folder(spark: SparkSession, job: str, root: str, *settings: str) -> str:
+def ledger_folder(spark: SparkSession, job: str, root: str, *settings: str) -> str:
     """The job's folder for the ledger as it is now: a changed ledger gets new models."""
     return workspace(spark, job, root, input_version(spark, table_path(root, "bank_txns")), *settings)
 
 
 def _record_metrics(spark: SparkSession, root: str, row: DataFrame, table: str = "model_metrics") -> None:
     """Append a metrics row once per (model, version) and export all rows as JSON."""
-    base = _folder(spark, table, root)
+    base = ledger_folder(spark, table, root)
     insert_new(row, os.path.join(base, "table"), ["model_name", "model_version"])
     spark.read.parquet(os.path.join(base, "table")).coalesce(1).write.json(
         os.path.join(base, f"json-{uuid.uuid4().hex}"))
@@ -51,7 +50,7 @@ def _fraud_clean(spark: SparkSession, root: str, threshold: float | None = None)
 def fraud_artifacts(spark: SparkSession, root: str) -> str:
     """Train (once) the fraud model on the training split and keep model,
     feature order, parameters, trim threshold and scored held-out rows."""
-    base = _folder(spark, "fraud_model", root, MODEL_VERSION, repr(models.FRAUD_PARAMS))
+    base = ledger_folder(spark, "fraud_model", root, MODEL_VERSION, repr(models.FRAUD_PARAMS))
     if path_exists(spark, os.path.join(base, "holdout", "_SUCCESS")):
         return base
     feats, threshold = _fraud_clean(spark, root)
@@ -117,7 +116,7 @@ def evaluate_fraud_model(spark: SparkSession, root: str) -> DataFrame:
 
 def credit_artifacts(spark: SparkSession, root: str) -> str:
     """Train (once) the per-payer credit model on a stratified 80/20 split."""
-    base = _folder(spark, "credit_model", root, MODEL_VERSION, repr(models.CREDIT_PARAMS))
+    base = ledger_folder(spark, "credit_model", root, MODEL_VERSION, repr(models.CREDIT_PARAMS))
     if path_exists(spark, os.path.join(base, "holdout", "_SUCCESS")):
         return base
     rows = valid_ledger_rows(read_ledger(spark, root), ["nameOrig", "step", "amount", "isFraud"])
@@ -212,7 +211,7 @@ def explain_credit_requests(spark: SparkSession, root: str) -> DataFrame:
 def quick_artifacts(spark: SparkSession, root: str) -> str:
     """Train (once) the quick fraud and credit models on a plain 80/20
     hash split of the quickly prepared rows."""
-    base = _folder(spark, "quick_models", root, MODEL_VERSION, repr(models.QUICK_FRAUD_PARAMS),
+    base = ledger_folder(spark, "quick_models", root, MODEL_VERSION, repr(models.QUICK_FRAUD_PARAMS),
                      repr(models.QUICK_CREDIT_PARAMS))
     if path_exists(spark, os.path.join(base, "aucs", "_SUCCESS")):
         return base
@@ -244,70 +243,12 @@ def train_quick_models(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(os.path.join(quick_artifacts(spark, root), "aucs"))
 
 
-# Search space of the tuned fraud model (MLlib has no L1/L2 leaf penalty).
-SEARCH_SPACE = {"depth": (3, 10), "rate": (0.01, 0.3), "trees": (100, 1000),
-                "row_sampling": (0.6, 1.0), "feature_sampling": (0.6, 1.0)}
-
-
-def random_trials(n_trials: int, seed: int = 42, space=SEARCH_SPACE) -> list[models.BoostParams]:
-    rng = random.Random(seed)
-    out = []
-    for _ in range(n_trials):
-        out.append(models.BoostParams(
-            trees=rng.randint(*space["trees"]), depth=rng.randint(*space["depth"]),
-            rate=rng.uniform(*space["rate"]), row_sampling=rng.uniform(*space["row_sampling"]),
-            feature_sampling=f"{rng.uniform(*space['feature_sampling']):.3f}",
-            positive_weight=models.FRAUD_PARAMS.positive_weight))
-    return out
-
-
-def tune_fraud_model(spark: SparkSession, root: str, n_trials: int = 3,
-                     space=None) -> DataFrame:
-    """Seeded random search over boosted-tree parameters on the ordered
-    fraud feature frame, scored by validation AUC; the best parameters are
-    refitted on train plus validation and saved. One row per trial."""
-    from riskloom.plans.preparation import fraud_feature_frame
-    space = space or {**SEARCH_SPACE, "trees": (20, 60)}
-    base = _folder(spark, "tune_fraud_model", root, MODEL_VERSION, repr(space), str(n_trials))
-    if path_exists(spark, os.path.join(base, "trials", "_SUCCESS")):
-        return spark.read.parquet(os.path.join(base, "trials"))
-    features_df = fraud_feature_frame(spark, root)
-    labels = valid_ledger_rows(read_ledger(spark, root), ["isFraud"])
-    frame = split.split_dataset(features_df.join(labels, "txn_id"), "txn_id", TEST_VALIDATION,
-                                stratify="isFraud")
-    frame.write.mode("overwrite").parquet(os.path.join(base, "frame"))
-    frame = spark.read.parquet(os.path.join(base, "frame"))
-    feats = [c for c in features_df.columns if c != "txn_id"]
-    train, valid = frame.filter(F.col("split") == "train"), frame.filter(F.col("split") == "validation")
-    rows = []
-    for i, params in enumerate(random_trials(n_trials, space=space)):
-        model, seconds = models.fit(models.tree_model_pipeline(feats, "isFraud", params), train,
-                                    "isFraud", params)
-        scored = models.predict(model, valid, ["isFraud"]).select(
-            F.col("isFraud").alias("label"), F.col("probability").alias("score"))
-        auc = evaluate.roc_auc(scored).first()["auc"]
-        rows.append((i, params.trees, params.depth, params.rate, params.row_sampling,
-                     float(params.feature_sampling), auc, seconds))
-    best = max(rows, key=lambda r: (r[6] if r[6] is not None else -1.0))
-    params = random_trials(n_trials, space=space)[best[0]]
-    model, _ = models.fit(models.tree_model_pipeline(feats, "isFraud", params),
-                          frame.filter(F.col("split") != "test"), "isFraud", params)
-    models.save_artifacts(spark, model, os.path.join(base, "best"), feats, params,
-                          {"validation_auc": best[6]})
-    out = spark.createDataFrame(
-        [r + (r[0] == best[0],) for r in rows],
-        "trial int, trees int, depth int, rate double, row_sampling double, "
-        "feature_sampling double, validation_auc double, fit_seconds double, best boolean")
-    out.write.mode("overwrite").parquet(os.path.join(base, "trials"))
-    return spark.read.parquet(os.path.join(base, "trials"))
-
-
 def model_metrics(spark: SparkSession, root: str) -> DataFrame:
     """The model metrics table: one row per model and version, measured on
     held-out rows when the fraud and credit models are trained."""
     fraud_artifacts(spark, root)
     credit_artifacts(spark, root)
-    base = _folder(spark, "model_metrics", root)
+    base = ledger_folder(spark, "model_metrics", root)
     return spark.read.parquet(os.path.join(base, "table")).select(
         "model_name", "model_version", "auc_score", "accuracy", "precision", "recall", "f1_score",
         "training_data_size", "feature_count", "training_time_seconds")
