@@ -61,12 +61,12 @@ def audit_access_attempts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def update_last_login(spark: SparkSession, root: str) -> DataFrame:
-    """Merge last_login into a new profile snapshot (a deterministic path,
-    rewritten whole, so reruns change nothing) and return it."""
-    out = os.path.join(workspace(spark, "update_last_login", root), "customer_profiles")
+    """Merge last_login into a new profile snapshot and return it. Each run
+    writes its own, so the results of earlier ones stay readable."""
+    out = os.path.join(workspace(spark, "update_last_login", root), f"snapshot-{uuid.uuid4().hex}", "customer_profiles")
     merged = customers.update_last_login(_t(spark, root, "customer_profiles"),
                                          _t(spark, root, "access_attempts"))
-    merged.write.mode("overwrite").parquet(out)
+    merged.write.parquet(out)
     return spark.read.parquet(out).select("customer_id", "last_login")
 
 

@@ -30,12 +30,15 @@ def finished_writes(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def read_existing(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The table at ``path``, or None if nothing has been written there yet."""
     if not path_exists(spark, path):
         return None
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":     # a folder without any data file
+            raise
         return None
 
 
