@@ -1,12 +1,13 @@
 """The main text of web pages by a maximum-scoring region.
 
-A page is a row of tags and words. Every tag costs something. Words score
-positive, unless they stand in an element that holds no main text on
-labelled pages, such as a menu or a footer. One linear scan finds the
-contiguous region with the highest total; its text is the article.
+A page is a row of tags and words. Tags score negative. Words score positive,
+unless the elements they stand in hold no main text on labelled pages, as
+menus and footers do. One linear scan finds the contiguous region with the
+highest total; its positive words are the article.
 
 Labelled pages are those that mark their text with a single ``<article>`` or
-``<main>`` element. The weights learned there also apply to pages without.
+``<main>`` element. All weights are log-odds counted there, for element
+names, classes, ids and roles. They also apply to pages without such an element.
 """
 
 from __future__ import annotations
@@ -37,130 +38,124 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that an opening tag of the same name closes.
 SIBLINGS = frozenset("p li dt dd tr td th option".split())
-# Elements and class words that name what surrounds an article.
+# Elements whose standard meaning is that they are not part of the text around them.
 SURROUNDING = frozenset("nav header footer aside form menu dialog button".split())
-_SURROUNDING_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|disqus|footer|header|menu|"
-    r"nav|navbar|navigation|newsletter|notices?|popup|promo|related|replies|share|sharing|sidebar|social|sponsored|"
-    r"subscribe|widget)(?:$|[\s_-])", re.IGNORECASE)
-# Elements that menus and articles alike are made of.
-SHARED = frozenset("ul ol li dl dt dd table caption thead tbody tfoot tr th td".split())
 TEXT_ELEMENTS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
-_PRIOR = 50
+# Elements that menus and articles alike are made of: only their names and classes tell something.
+NEUTRAL = frozenset("html body div section center ul ol li dl dt dd table caption thead tbody tfoot tr th td".split())
+_LABELS = {name: re.compile(rf"<{name}(?=[\s>])", re.IGNORECASE) for name in ("article", "main")}
+#: What stands outside the one article of a page that has one.
+BESIDE = "beside the article"
+#: As much evidence as so many words is added for what the standard says of an element ...
+_STANDARD_WORDS = 50
+#: ... and so many words of no leaning to everything.
+_NEUTRAL_WORDS = 10
 
 
 class Run(NamedTuple):
-    """Words between two tags, the elements around them, and the tag before."""
+    """Words between two tags, the signs that the elements around them give, and those of the tag before."""
     text: str
     within: tuple[str, ...]
-    tag: str
+    tag: tuple[str, ...]
     block: int
+    inside: bool        # in the page's one article or main element
+
+
+def label_of(page: str) -> str | None:
+    """The element that marks the text of this page, if it has just one."""
+    return next((name for name, tag in _LABELS.items() if len(tag.findall(page)) == 1), None)
 
 
 def parse(page: str) -> list[Run]:
     """The text runs of a page. ``block`` changes at every tag that is not inline."""
-    runs, open_, block, at, tag = [], [], 0, 0, ""
+    runs, open_, block, at, tag, label = [], [], 0, 0, (), label_of(page)
+
+    def add(text: str) -> None:
+        inside = any(name == label for name, _ in open_)
+        around = tuple(sign for _, signs in open_ for sign in signs)
+        runs.append(Run(text, around if inside or not label else (*around, BESIDE), tag, block, inside))
+
     for found in _MARKUP.finditer(page):
         if found.start() > at:
-            runs.append(Run(page[at:found.start()], tuple(open_), tag, block))
+            add(page[at:found.start()])
         at = found.end()
         name = (found[2] or "").lower()
         if not name:
-            tag = ""
             continue
         closing = page[found.start() + 1] == "/"
         if name in INLINE:
-            tag = name
             if name == "br":
-                runs.append(Run("\n", tuple(open_), tag, block))
+                add("\n")
             continue
         block += 1
-        names = " ".join(filter(None, (a or b or c for a, b, c in _NAMES.findall(found[3])))) if found[3] else ""
-        key = f"{name}.{names}" if names else name
-        tag = f"/{name}" if closing else key
-        same = next((i for i in reversed(range(len(open_))) if open_[i].partition(".")[0] == name), None)
+        names = " ".join(a or b or c for a, b, c in _NAMES.findall(found[3])) if found[3] else ""
+        signs = (*([] if name in NEUTRAL else [name]), *("." + n for n in names.lower().split()))
+        same = next((i for i in reversed(range(len(open_))) if open_[i][0] == name), None)
+        tag = open_[same][1] if closing and same is not None else signs
         if closing and same is not None:
             del open_[same:]
         elif not closing:
             if name in SIBLINGS and same == len(open_) - 1:
                 open_.pop()
             if name not in VOID and not found[3].endswith("/"):
-                open_.append(key)
+                open_.append((name, signs))
     if at < len(page):
-        runs.append(Run(page[at:], tuple(open_), tag, block))
+        add(page[at:])
     return runs
 
 
-def surrounds(element: str) -> bool:
-    name, _, names = element.partition(".")
-    return name in SURROUNDING or bool(names and _SURROUNDING_WORDS.search(names))
-
-
-def context(within: tuple[str, ...]) -> str:
-    """The nearest element that tells where its content belongs: a named one, or one for that purpose."""
-    for element in reversed(within):
-        name, _, names = element.partition(".")
-        if name not in SHARED and (names or name in SURROUNDING or name in ("article", "main")):
-            return element
-    return ""
-
-
-def in_context(name: str, within: tuple[str, ...]) -> str:
-    """What a tag or element is counted as: lists and tables stand for
-    something only together with what they are in. Empty if nothing tells that."""
-    if name.lstrip("</").partition(".")[0] not in SHARED:
-        return name
-    around = context(within)
-    return f"{name} in {around}" if around else name if "." in name else ""
-
-
 def count_places(page: str) -> Iterator[tuple[str, int, int]]:
-    """Of a labelled page: for each element the words inside and outside the
-    main text that it encloses, and for each tag (as ``<tag``) how often it
-    stands inside and outside."""
-    runs = parse(page)
-    for label in ("article", "main"):
-        if len(re.findall(rf"<{label}\b", page, re.IGNORECASE)) == 1:
-            break
-    else:
-        return
-    for run in runs:
-        main = any(e.partition(".")[0] == label for e in run.within) and not any(map(surrounds, run.within))
-        words = len(run.text.split())
-        for element in {in_context(e, run.within[:i]) for i, e in enumerate(run.within)} - {""}:
-            yield element, words * main, words * (not main)
-        if tag := in_context("<" + run.tag, run.within):
-            yield tag, int(main), int(not main)
+    """Of a labelled page: for each sign, the words in and outside the main text
+    that stand in elements with it. The empty sign counts all words."""
+    if label_of(page):
+        for run in parse(page):
+            main, words = run.inside and SURROUNDING.isdisjoint(run.within), len(run.text.split())
+            if words:
+                for sign in {"", *run.within}:
+                    yield sign, words * main, words * (not main)
 
 
 class Weights:
-    """Log-odds that an element's words, or what follows a tag, are main text."""
+    """How much signs speak for main text, from their counts on labelled pages."""
 
     def __init__(self, counts: dict[str, tuple[int, int]]):
         self._counts = counts
-        self._known: dict[str, float] = {}
-
-    def __call__(self, name: str) -> float:
-        value = self._known.get(name)
+        inside, outside = counts.get("", (0, 0))
+        self._share = (inside + 1) / (inside + outside + 2)
+        self._known: dict[tuple[str, ...], tuple[float, bool]] = {}
+
+    def evidence(self, sign: str) -> float:
+        """Log-odds that words with this sign are main text, against those of any word; 0 if nothing is known."""
+        inside, outside = self._counts.get(sign, (0, 0))
+        inside += _NEUTRAL_WORDS * self._share + _STANDARD_WORDS * (sign in TEXT_ELEMENTS)
+        outside += _NEUTRAL_WORDS * (1 - self._share) + _STANDARD_WORDS * (sign in SURROUNDING)
+        return math.log(inside / outside) - math.log(self._share / (1 - self._share))
+
+    def _interrupts(self, sign: str) -> bool:
+        inside, outside = self._counts.get(sign, (0, 0))
+        return inside * 20 > outside
+
+    def judge(self, signs: tuple[str, ...]) -> tuple[float, bool]:
+        """The score of a word with these signs, at most 1, and whether such words
+        interrupt articles at times. What speaks for main text can't outweigh clear
+        signs against it, however deep it is nested."""
+        value = self._known.get(signs)
         if value is None:
-            inside, outside = self._counts.get(name, (0, 0))
-            if name[:1] != "<":
-                inside += _PRIOR * (name.partition(".")[0] in TEXT_ELEMENTS)
-                outside += _PRIOR * surrounds(name)
-            value = math.log((inside + 1) / (outside + 1))
+            found = {sign: self.evidence(sign) for sign in signs}
+            against = [sign for sign, e in found.items() if e < -0.5]
+            value = (min(1.0, 0.5 + min(1.0, sum(e for e in found.values() if e > 0)) + sum(found[sign] for sign in against)),
+                     all(map(self._interrupts, against)))
             if len(self._known) < 100_000:
-                self._known[name] = value
+                self._known[signs] = value
         return value
 
-    def word(self, within: tuple[str, ...]) -> float:
-        """The least of the enclosing elements that tell something; ``html`` and
-        ``body`` hold everything. What surrounds main text costs little: it is left
-        out of the region's text anyway, and the article may go on behind it."""
-        told = (self(in_context(e, within[:i])) for i, e in enumerate(within) if e.partition(".")[0] not in ("html", "body"))
-        return max(-0.1, min(filter(None, told), default=0.1))
-
-    def tag(self, name: str, within: tuple[str, ...]) -> float:
-        return min(-0.1, self(in_context("<" + name, within)))
+    def scores(self, run: Run) -> tuple[float, float]:
+        """Of the tag before a run and of its words. An advert or a form within
+        an article costs little, as the text goes on behind it."""
+        (tag, tag_interrupts), (word, interrupts) = self.judge(run.tag), self.judge(run.within)
+        cost = lambda score, cheap: score * (0.02 if cheap or run.inside else 1.0)
+        return (cost(min(-0.1, max(-3.0, tag - 1.5)), tag_interrupts),
+                len(run.text.split()) * (word if word > 0 else cost(max(-1.0, word), interrupts)))
 
 
 def best_region(scores: list[tuple[float, float]]) -> tuple[int, int]:
@@ -180,11 +175,10 @@ def best_region(scores: list[tuple[float, float]]) -> tuple[int, int]:
 
 def main_text(page: str, weights: Weights) -> str:
     runs = parse(page)
-    word = [weights.word(run.within) for run in runs]
-    first, end = best_region([(weights.tag(run.tag, run.within), w * len(run.text.split())) for run, w in zip(runs, word)])
+    first, end = best_region([weights.scores(run) for run in runs])
     blocks: dict[int, list[str]] = {}
-    for run, w in zip(runs[first:end], word[first:end]):
-        if w > 0:
+    for run in runs[first:end]:
+        if weights.judge(run.within)[0] > 0:
             blocks.setdefault(run.block, []).append(run.text)
     texts = (" ".join(html.unescape("".join(parts)).split()) for parts in blocks.values())
     return "\n\n".join(text for text in texts if text)

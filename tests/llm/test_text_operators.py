@@ -106,19 +106,53 @@ def test_cuts_cost_least():
         assert sum(8 - (b - a) + fee[b] for a, b in zip([0, *cuts], cuts)) == cost[int(places[-1])]
 
 
-# An invented page with everything around the article that must not be in the text.
-PAGE = """<html><head><title>Site</title><script>var a = "</p>";</script></head><body><header>Our site</header>
-<nav class="menu"><ul><li><a href="/">Home</a></li></ul></nav><div id="content"><h1>A   river &amp; a stone</h1>
+# Invented pages with everything around the article that must not be in the text. The labelled ones
+# show what their classes mean; the other has no element that marks its text.
+LABELLED = """<html><body><header>Our site</header><nav class="menu"><ul><li><a href="/">Home</a></li><li>All news of today</li></ul></nav>
+<div class="rail"><p>Read also what others read</p></div><article class="post"><h1>Title {0}</h1><p>{1}</p><div class="ad">Buy now</div>
+<p>{1}</p></article><div class="ad">Buy this and that now</div><div class="talk"><p>I liked it very much indeed</p></div><footer>Site</footer>"""
+PAGE = """<html><head><title>Site</title><script>var a = "</p>";</script></head><body><p>We use cookies here.</p><header>Our site</header>
+<nav class="menu"><ul><li><a href="/">Home</a></li><li><a>News</a></li></ul></nav><div id="content"><h1>A   river &amp; a stone</h1>
 <p>First <b>bold</b><br>line.<p>Second &lt;line&gt; of the article.</p><div class="ad">Buy this now</div>
-<p>Third.</p></div><div class="comments"><p>I liked it very much indeed</p></div><footer>&copy; Site</footer>"""
+<p>Third.</p></div><div class="talk"><p>I liked it very much indeed</p></div><footer>&copy; Site</footer>"""
+PAGE_TEXT = "A river & a stone\n\nFirst bold line.\n\nSecond <line> of the article.\n\nThird."
+ARTICLE = "<p>A river runs under the bridge.</p><h2 class=\"section-header\">Stones</h2><p>A stone lies there.</p>"
+ARTICLE_TEXT = "A river runs under the bridge.\n\nStones\n\nA stone lies there."
+
+
+@pytest.fixture(scope="module")
+def weights():
+    counts = collections.defaultdict(lambda: (0, 0))
+    for i in range(40):
+        for sign, inside, outside in main_text.count_places(LABELLED.format(i, "red stone " * (5 + i))):
+            counts[sign] = (counts[sign][0] + inside, counts[sign][1] + outside)
+    return main_text.Weights(dict(counts))
 
 
 def test_main_text(spark):
-    rows = spark.createDataFrame([(1, "u", PAGE), (2, None, None), (3, "u", ""), (None, "v", "plain &eacute; text")],
+    labelled = [(100 + i, "u", LABELLED.format(i, "red stone " * (5 + i))) for i in range(40)]
+    rows = spark.createDataFrame([(1, "u", PAGE), (2, None, None), (3, "u", ""), (None, "v", "plain &eacute; text"), *labelled],
                                  "page_id long, url string, html string")
     got = {r.page_id: r.text for r in main_text.extract_main_text(rows).collect()}
-    assert got == {1: "A river & a stone\n\nFirst bold line.\n\nSecond <line> of the article.\n\nThird.", 2: "", 3: "",
-                   None: "plain é text"}
+    assert [got[i] for i in (1, 2, 3, None)] == [PAGE_TEXT, "", "", "plain é text"]
+    for i in range(40):
+        words = " ".join(["red stone"] * (5 + i))
+        assert got[100 + i] == f"Title {i}\n\n{words}\n\n{words}"
+
+
+def test_main_text_needs_weights_and_region(weights, monkeypatch):
+    assert main_text.main_text(PAGE, weights) == PAGE_TEXT
+    unlearned = main_text.main_text(PAGE, main_text.Weights({}))
+    assert "Buy this now" in unlearned and "I liked it" in unlearned
+    monkeypatch.setattr(main_text, "best_region", lambda scores: (0, len(scores)))
+    assert main_text.main_text(PAGE, weights) == "We use cookies here.\n\n" + PAGE_TEXT
+
+
+@pytest.mark.parametrize("page", ['<div class="site has-sidebar"><article>{}</article></div>', '<div class="page no-comments">{}</div>',
+                                  '<div><div class="rail-free"><main>{}</main></div></div>', "<table><tr><td>{}</table>", "{}"])
+def test_names_of_what_surrounds_a_page_lose_no_article(weights, page):
+    for learned in (weights, main_text.Weights({})):
+        assert main_text.main_text(page.format(ARTICLE), learned) == ARTICLE_TEXT
 
 
 @pytest.mark.parametrize("element", ["<svg-icon></svg-icon>", "<title-bar>", "<select-box></select-box>", "<svg/>",
@@ -128,17 +162,14 @@ def test_main_text_goes_on_after(element):
     assert main_text.main_text(page, main_text.Weights({})) == "A river runs.\n\nA stone lies there."
 
 
-def test_lists_and_tables_of_an_article_stay():
+def test_lists_and_tables_of_an_article_stay(weights):
     menu = "<nav><ul>" + "<li><a>Home and more</a></li>" * 30 + "</ul></nav>"
-    plain = f"<body>{menu}<article><p>A river runs under the old bridge.</p></article></body>"
-    counts = collections.defaultdict(lambda: (0, 0))
-    for name, inside, outside in [x for _ in range(50) for x in main_text.count_places(plain)]:
-        counts[name] = (counts[name][0] + inside, counts[name][1] + outside)
     page = (f"<body>{menu}<article><p>What to bring:</p><ul><li><p>A red stone</p></li><li>A blue stone</li></ul>"
             f"<table><tr><td>Small</td><td>Bright</td></tr></table><p>Walk over the bridge.</p></article>{menu}</body>")
-    assert main_text.main_text(page, main_text.Weights(dict(counts))).split("\n\n") == [
-        "What to bring:", "A red stone", "A blue stone", "Small", "Bright", "Walk over the bridge."]
-    assert main_text.main_text('<body><ul class="menu"><li>Home</li></ul><p>A stone.</p>', main_text.Weights({})) == "A stone."
+    for learned in (weights, main_text.Weights({})):
+        assert main_text.main_text(page, learned).split("\n\n") == [
+            "What to bring:", "A red stone", "A blue stone", "Small", "Bright", "Walk over the bridge."]
+    assert main_text.main_text('<body><ul class="menu"><li>Home</li></ul><p>A stone.</p>', weights) == "A stone."
 
 
 def test_best_region():
@@ -147,7 +178,7 @@ def test_best_region():
         scores = [(-rng.random(), rng.uniform(-2, 3)) for _ in range(9)]
         total = lambda a, b: sum(t + w for t, w in scores[a:b]) - (scores[a][0] if a < b else 0)
         a, b = main_text.best_region(scores)
-        assert total(a, b) >= max([0] + [total(i, j) for i in range(9) for j in range(i + 1, 10)]) - 1.0
+        assert math.isclose(total(a, b), max([0] + [total(i, j) for i in range(9) for j in range(i + 1, 10)]), abs_tol=1e-9)
 
 
 def test_archive_round_trip(spark):
