@@ -25,7 +25,7 @@ def read_documents(spark: SparkSession, path: str, recursive: bool = True) -> Da
 CONTAINER_ENTRY = "log string, time string, _malformed string"
 
 
-def numbered_lines(spark: SparkSession, path: str, modified_after: str | None = None) -> DataFrame:
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the text files under ``path``: file_path, modified_at, line_no
     from 1 within the file, lines (the file's number of them) and value.
 
@@ -33,8 +33,6 @@ def numbered_lines(spark: SparkSession, path: str, modified_after: str | None =
     the blocks are summed per file, so no file has to fit into one task.
     """
     reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
-    if modified_after is not None:
-        reader = reader.option("modifiedAfter", modified_after)
     # Written first: a file that grows must look the same to the counts and to the lines.
     lines = materialize(reader.text(path).select(
         F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("block"),

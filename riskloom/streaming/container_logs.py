@@ -1,55 +1,46 @@
-"""Delivery of container log lines from files that keep growing.
-
-Spark's file stream reads each file once, so lines appended later would be
-lost. Here a pass reads the files changed since the last one and keeps the
-lines behind each file's last delivered position. A pass writes its lines
-first and the new positions last; without positions it never happened, and
-the next pass delivers the same lines again under a new folder.
-"""
+"""Delivery of container log lines from files that keep growing."""
 
 from __future__ import annotations
 
 import os
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.sources.files import numbered_lines, unwrap_lines
-from riskloom.sources.sinks import finished_writes
+from riskloom.session import ship_library
+from riskloom.sources.files import unwrap_lines
+from riskloom.sources.growing_files import GrowingFiles
+from riskloom.sources.sinks import path_exists
+
+#: Lines are numbered within stretches of so many bytes, so that no task handles a whole large file.
+_STRETCH_BYTES = 64 << 20
+DELIVERED = "file string, path string, position bigint, logged_at timestamp, message string"
+
 
-LINE_COLUMNS = "file_path string, line_no bigint, logged_at timestamp, message string"
+def container_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A stream of the lines of all log files under ``path``: file, path, position, logged_at and message."""
+    ship_library(spark)
+    spark.dataSource.register(GrowingFiles)
+    lines = spark.readStream.format("growing_files").option("path", path.removeprefix("file://")).load()
+    return unwrap_lines(lines).select("file", "path", "position", "logged_at", "message")
 
 
 def deliver_new_lines(spark: SparkSession, path: str, target: str) -> None:
-    """One pass over the log files under ``path``; run it as often as wanted,
-    one pass at a time for each ``target``.
-
-    Files only grow, under names that stay. A last line that is no complete
-    JSON object is still being written and waits for a later pass.
-    """
-    passes = finished_writes(spark, os.path.join(target, "*", "positions"))
-    done = (spark.read.parquet(passes[-1]) if passes else
-            spark.createDataFrame([], "file_path string, delivered bigint, modified_at timestamp"))
-    # A minute's overlap, as the clocks of storage nodes differ.
-    since = done.select(F.date_format(F.max("modified_at") - F.expr("interval 1 minute"),
-                                      "yyyy-MM-dd'T'HH:mm:ss")).first()[0]
-    lines = unwrap_lines(numbered_lines(spark, path, since))
-    fresh = (lines.join(done.select("file_path", "delivered"), "file_path", "left")
-             .filter(F.col("line_no") > F.coalesce("delivered", F.lit(0)))
-             .filter(F.col("whole") | (F.col("line_no") < F.col("lines"))))
-    out = os.path.join(target, f"{len(passes):08d}-{uuid.uuid4().hex}")
-    fresh.select("file_path", "line_no", "logged_at", "message", "modified_at").write.parquet(
-        os.path.join(out, "lines"))
-    written = spark.read.parquet(os.path.join(out, "lines")).select(
-        "file_path", F.col("line_no").alias("delivered"), "modified_at")
-    (done.unionByName(written).groupBy("file_path")
-     .agg(F.max("delivered").alias("delivered"), F.max("modified_at").alias("modified_at"))
-     .write.parquet(os.path.join(out, "positions")))
+    """Deliver what was written since the last call to ``target`` and return. Run it as often
+    as wanted. After a call that was stopped, the next one completes just that, without loss or repetition."""
+    container_lines(spark, path).writeStream.format("parquet").option("path", os.path.join(target, "lines")).option(
+        "checkpointLocation", os.path.join(target, "checkpoint")).trigger(availableNow=True).start().awaitTermination()
 
 
 def delivered_lines(spark: SparkSession, target: str) -> DataFrame:
-    """All lines delivered to ``target`` so far."""
-    passes = finished_writes(spark, os.path.join(target, "*", "positions"))
-    folders = [os.path.join(os.path.dirname(p), "lines") for p in passes]
-    return spark.read.schema(LINE_COLUMNS).parquet(*folders) if folders else spark.createDataFrame([], LINE_COLUMNS)
+    """All lines delivered to ``target`` so far: file_path, line_no, logged_at and message. A renamed
+    file keeps the name under which its first line was read."""
+    folder = os.path.join(target, "lines")
+    lines = (spark.read.schema(DELIVERED).parquet(folder) if path_exists(spark, folder) else spark.createDataFrame([], DELIVERED)
+             ).withColumn("stretch", F.floor(F.col("position") / _STRETCH_BYTES))
+    file = Window.partitionBy("file").orderBy("stretch")
+    stretches = lines.groupBy("file", "stretch").agg(F.count("*").alias("n"), F.min_by("path", "position").alias("path")).select(
+        "file", "stretch", F.first("path").over(file).alias("file_path"), (F.sum("n").over(file) - F.col("n")).alias("earlier"))
+    own = F.row_number().over(Window.partitionBy("file", "stretch").orderBy("position"))
+    return lines.withColumn("_no", own).join(stretches, ["file", "stretch"]).select(
+        "file_path", (F.col("_no") + F.col("earlier")).alias("line_no"), "logged_at", "message")
