@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import materialize
-from riskloom.operators import credit, customers, requests, scoring
+from riskloom.operators import credit, customers, drift, requests, scoring
 from riskloom.session import workspace
 from riskloom.sources.sinks import insert_new
 from riskloom.sources.tables import read_ledger, read_table, valid_ledger_rows
@@ -143,6 +143,15 @@ def coerce_credit_requests(spark: SparkSession, root: str) -> DataFrame:
     return requests.coerce_credit_requests(_t(spark, root, "score_requests")).drop("received_at")
 
 
+def request_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far live fraud requests differ from the valid ledger, feature by feature."""
+    numeric = ["amount", "step", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest"]
+    ledger = valid_ledger_rows(read_ledger(spark, root), [*numeric, "type"])
+    asked = coerce_fraud_requests(spark, root).filter("error is null")
+    return drift.population_stability(ledger, asked, numeric, ["type"]).select(
+        "feature", F.col("expected_values").alias("ledger_values"), F.col("actual_values").alias("request_values"), "psi")
+
+
 MODEL_VERSION = "rules-v1"
 PREDICTION_LOG = ["request_id", "amount", "transaction_type", "oldbalanceOrg", "newbalanceOrig",
                   "oldbalanceDest", "newbalanceDest", "step", "fraud_probability",

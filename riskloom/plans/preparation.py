@@ -13,8 +13,9 @@ from riskloom.functions.columns import materialize
 from riskloom.operators import credit, prepare, profile, split
 from riskloom.session import workspace
 from riskloom.sources.ledger_files import parse_ledger_files
-from riskloom.sources.sinks import insert_new
-from riskloom.sources.tables import (LEDGER_CSV_COLUMNS, SCHEMAS, TXN_TYPES, amount_present, ledger_rows,
+from riskloom.sources.sinks import finished_writes, insert_new
+from riskloom.sources.tables import (LEDGER_CSV_COLUMNS, SCHEMAS, TXN_TYPES, amount_present, export_csv, ledger_rows,
+                                     read_exported_csv,
                                      read_ledger, read_table, valid_ledger_rows)
 
 LEDGER_COLUMNS = [f.name for f in SCHEMAS["bank_txns"].fields]
@@ -181,3 +182,12 @@ def ingest_ledger_files(spark: SparkSession, root: str, target: str | None = Non
     target = target or workspace(spark, "ingest_ledger_files", root)
     insert_new(parse_ledger_files(read_table(spark, root, "ledger_files")), target, ["txn_id"], partition_by=["status"])
     return spark.read.parquet(target).filter("status = 'valid'").select("txn_id", *LEDGER_CSV_COLUMNS)
+
+
+def export_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Export the distinct ledger rows as CSV and read the newest export back. Earlier
+    ones stay in their folders for those who still read them."""
+    base = workspace(spark, "export_ledger", root)
+    export_csv(ledger_rows(read_ledger(spark, root), LEDGER_COLUMNS),
+               os.path.join(base, f"{len(finished_writes(spark, os.path.join(base, '*'))):08d}-{uuid.uuid4().hex}"))
+    return read_exported_csv(spark, finished_writes(spark, os.path.join(base, "*"))[-1], SCHEMAS["bank_txns"])

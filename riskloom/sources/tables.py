@@ -7,6 +7,8 @@ Parquet reader.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -146,6 +148,25 @@ def write_transactions(df: DataFrame, path: str, mode: str = "overwrite",
         writer.parquet(path)
 
 
+#: CSV that gives back every value: quotes are doubled, so a backslash is text; an empty text is quoted and a null is
+#: not; nothing is trimmed; times keep their microseconds and zone.
+EXACT_CSV = {"header": "true", "escape": '"', "nullValue": "", "emptyValue": '""', "ignoreLeadingWhiteSpace": "false",
+             "ignoreTrailingWhiteSpace": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def export_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Write ``df`` as CSV files with a header. A file with line breaks in its
+    texts can't be read in parts, so none has more than ``rows_per_file`` rows."""
+    df.write.options(**EXACT_CSV).option("maxRecordsPerFile", rows_per_file).csv(path)
+
+
+def read_exported_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What ``export_csv`` wrote, value by value. The reader passes a field with nothing in it on as its
+    null value: one that no text can equal tells it from a quoted, empty text."""
+    return spark.read.schema(schema).options(**{**EXACT_CSV, "emptyValue": "", "nullValue": uuid.uuid4().hex}).option(
+        "multiLine", True).csv(path)
+
+
 def amount_present(col: str = "amount"):
     """True where the amount is neither null nor NaN."""
     return F.col(col).isNotNull() & ~F.isnan(F.col(col))
