@@ -59,6 +59,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("message_id", L), ("user_id", S), ("seq", L), ("sent_at", TS), ("message", S)),
     "policy_docs": _schema(
         ("doc_id", L), ("path", S), ("content", BIN), ("modified_at", TS)),
+    "statement_pdfs": _schema(
+        ("doc_id", L), ("path", S), ("content", BIN), ("modified_at", TS)),
     "ledger_files": _schema(
         ("file_id", L), ("path", S), ("content", BIN), ("modified_at", TS)),
 }
