@@ -115,6 +115,22 @@ def _history_update(keep: int, idle_ms: int | None):
     return update
 
 
+def newest_messages(messages: DataFrame, keep: int) -> DataFrame:
+    """The ``keep`` newest messages of each user in each partition of ``messages(user_id, seq, message)``.
+
+    Older ones can't be among a user's newest overall. So a user who writes a large
+    share of all messages sends no more than these from each task to the one that keeps the user's state."""
+    def newest(batches):
+        kept = None
+        for batch in batches:
+            rows = (batch if kept is None else pd.concat([kept, batch])).drop_duplicates(["user_id", "seq"])
+            kept = rows.sort_values("seq").groupby("user_id", dropna=False).tail(keep)
+        if kept is not None:
+            yield kept
+
+    return messages.select("user_id", "seq", "message").mapInPandas(newest, "user_id string, seq long, message string")
+
+
 def conversation_stream(stream: DataFrame, target: str, checkpoint: str, turns: int = 20,
                         available_now: bool = True, idle_ms: int | None = None):
     """Per-user conversation state from a message stream. ``idle_ms`` (a
@@ -122,8 +138,8 @@ def conversation_stream(stream: DataFrame, target: str, checkpoint: str, turns:
     (``available_now``) runs without one, since pending timeouts keep a
     drain from finishing."""
     ship_library(stream.sparkSession)
-    usable = stream.filter(F.col("message").isNotNull()).select(
-        "user_id", "seq", "message", conversations.reply(F.col("message")).alias("reply"))
+    usable = newest_messages(stream.filter(F.col("message").isNotNull()), turns // 2).withColumn(
+        "reply", conversations.reply(F.col("message")))
     keyed = usable.groupBy("user_id").applyInPandasWithState(
         _history_update(turns // 2, idle_ms), HISTORY_OUT, HISTORY_STATE, "update",
         GroupStateTimeout.NoTimeout if idle_ms is None else GroupStateTimeout.ProcessingTimeTimeout)

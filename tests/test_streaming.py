@@ -38,6 +38,15 @@ def test_conversation_state_equals_batch_history(spark, sf001):
     assert s == b
 
 
+def test_a_busy_user_sends_few_messages_from_each_task(spark):
+    rows = [("busy" if i % 5 else f"u{i % 50}", i // 2 * 2, f"m{i // 2 * 2}") for i in range(5000)]       # every message twice
+    table = spark.createDataFrame(rows, "user_id string, seq long, message string").repartition(3)
+    got = jobs.newest_messages(table, 10).withColumn("part", F.spark_partition_id())
+    assert got.groupBy("user_id", "part").count().agg(F.max("count")).first()[0] == 10
+    newest = lambda df: {tuple(r) for r in conversations.trim_history(df, 10).select("user_id", "seq", "message").collect()}
+    assert newest(got) == newest(table)
+
+
 def test_rate_stream_equals_batch(spark, sf001):
     from riskloom.operators import monitor
     out = tempfile.mkdtemp(prefix="riskloom-rates-")
