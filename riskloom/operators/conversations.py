@@ -63,18 +63,20 @@ def _turn(role: str, text: Column) -> Column:
     return F.struct(F.lit(role).alias("role"), text.alias("text"))
 
 
-def previous_messages(usable: DataFrame, k: int, buckets: int = 1024) -> DataFrame:
+def previous_messages(usable: DataFrame, k: int, rows_per_bucket: int = 10_000) -> DataFrame:
     """Add ``_prev``: the user's k previous messages (by seq) with replies.
 
     A window per user would put a very busy user in one task. Instead seq
-    is cut into ``buckets`` equal ranges (seq grows with time, so a busy
-    user spreads over many of them) and the lag window runs per (user,
+    is cut into equal ranges, one for ``rows_per_bucket`` messages (seq grows with
+    time, so a busy user spreads over many of them) and the lag window runs per (user,
     bucket). The first rows of a bucket take their predecessors from a
     carry: each bucket's last k messages form a small table (at most k rows
     per bucket) whose per-user window yields the k messages before every
     bucket, joined back on (user, bucket).
     """
     item = F.struct(F.col("seq"), F.col("message").alias("m"), reply(F.col("message")).alias("r"))
+    usable = materialize(usable)
+    buckets = -(-usable.count() // rows_per_bucket)
     rng = usable.agg(F.min("seq").alias("_lo"), F.max("seq").alias("_hi"))
     width = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
     # one-row broadcast

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import session_tz, utc_text
+from riskloom.functions.history import add_earlier
 
 # ISO-8601 time (',' or '.' fractions, 'T' or space, optional zone), an
 # upper-case log level and the rest of the line, separated by ' - '.
@@ -154,14 +155,16 @@ def service_health(probes: DataFrame) -> DataFrame:
 
 def service_outages(probes: DataFrame) -> DataFrame:
     """Every unbroken run of failed probes of a (job, instance), numbered from
-    the oldest; it ends with the next probe, or not yet. An instance's probes
-    are one window: one small row every few seconds."""
-    order = Window.partitionBy("job", "instance").orderBy("scraped_at", "probe_id")
-    down = F.col("up") == 0
-    begins = down & F.coalesce(F.lag("up").over(order) != 0, F.lit(True))
-    runs = (probes.withColumns({"begins": begins.cast("int"), "next_at": F.lead("scraped_at").over(order)})
-            .withColumn("outage_no", F.sum("begins").over(order).cast("int")).filter(down))
-    return runs.groupBy("job", "instance", "outage_no").agg(
-        F.min("scraped_at").alias("started_at"),
-        F.max_by("next_at", F.struct("scraped_at", "probe_id")).alias("ended_at"),
-        F.count(F.lit(1)).alias("failed_probes"))
+    the oldest; it ends with the next probe, or not yet.
+
+    The failed probes of an outage, and the one that ends it, have the same number of
+    successful probes before them. That number is counted in ranges, so an instance
+    with many probes is not one task's work."""
+    up = F.col("up") != 0
+    counted = add_earlier(probes.select(F.struct("job", "instance").alias("service"), "scraped_at", "probe_id", "up",
+                                        up.cast("long").alias("ups")), "service", ["scraped_at", "probe_id"], sums=["ups"])
+    outages = counted.groupBy("service", "ups").agg(
+        F.min(F.when(~up, F.col("scraped_at"))).alias("started_at"), F.max(F.when(up, F.col("scraped_at"))).alias("ended_at"),
+        F.count_if(~up).alias("failed_probes")).filter("failed_probes > 0")
+    number = F.row_number().over(Window.partitionBy("service").orderBy("ups"))
+    return outages.select("service.job", "service.instance", number.alias("outage_no"), "started_at", "ended_at", "failed_probes")

@@ -9,12 +9,13 @@ from __future__ import annotations
 import json
 import os
 import uuid
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators import credit, evaluate, models, prepare, requests, split, treeshap
+from riskloom.operators import credit, evaluate, models, prepare, requests, split, treeshap, tuning
 from riskloom.plans.preparation import (LEDGER_COLUMNS, TEST_VALIDATION, preprocess_quick)
 from riskloom.session import workspace
 from riskloom.sources.sinks import input_version, insert_new, path_exists
@@ -221,19 +222,17 @@ def quick_artifacts(spark: SparkSession, root: str) -> str:
     frame_path = os.path.join(base, "frame")
     labelled.withColumn("is_test", test).write.mode("overwrite").parquet(frame_path)
     frame = spark.read.parquet(frame_path)
-    rows = []
-    for name, features, label, params, data in [
-        ("fraud", models.QUICK_FRAUD_FEATURES, "isFraud", models.QUICK_FRAUD_PARAMS,
-         frame.filter(F.col("isFraud").isin(0, 1))),
-        ("credit", models.QUICK_CREDIT_FEATURES, "credit_label", models.QUICK_CREDIT_PARAMS, frame),
-    ]:
-        pipeline = models.tree_model_pipeline(features, label, params)
-        model, _ = models.fit(pipeline, data.filter(~F.col("is_test")), label, params)
+
+    def train(name: str, features: list[str], label: str, params: models.BoostParams, data: DataFrame) -> tuple:
+        model, _ = models.fit(models.tree_model_pipeline(features, label, params), data.filter(~F.col("is_test")), label, params)
         models.save_artifacts(spark, model, os.path.join(base, name), features, params)
         scored = models.predict(model, data.filter(F.col("is_test")), [label])
-        lsp = scored.select(F.col(label).alias("label"), F.col("probability").alias("score"))
-        r = evaluate.roc_auc(lsp).first()
-        rows.append((name, int(r["n_pos"] + r["n_neg"]), r["auc"]))
+        r = evaluate.roc_auc(scored.select(F.col(label).alias("label"), F.col("probability").alias("score"))).first()
+        return name, int(r["n_pos"] + r["n_neg"]), r["auc"]
+
+    rows = tuning.at_once([
+        partial(train, "fraud", models.QUICK_FRAUD_FEATURES, "isFraud", models.QUICK_FRAUD_PARAMS, frame.filter(F.col("isFraud").isin(0, 1))),
+        partial(train, "credit", models.QUICK_CREDIT_FEATURES, "credit_label", models.QUICK_CREDIT_PARAMS, frame)], spark)
     spark.createDataFrame(rows, "model string, test_rows bigint, auc double").write.mode(
         "overwrite").parquet(os.path.join(base, "aucs"))
     return base
