@@ -28,6 +28,7 @@ from riskloom.llm.words import hash_words, mix
 
 BITMAP_BITS = 1024
 _KEY_ROWS = 4
+_UNNAMED = 1 << 62
 _MULTIPLIERS = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, 4096, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -198,12 +199,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     A null or blank text has no shingles and stands alone. Repeated rows each
     get their row; repeated ids with different texts are treated as different
-    texts. A null id stays null and takes the component of its text. An empty
-    table gives no rows. Other columns are ignored.
+    texts. A row with a null id keeps it, and links others like any row; a component of
+    such rows alone has no id. Ids must be below 2^62. An empty table gives no rows. Other columns are ignored.
     """
     prepare_session(docs.sparkSession)
     bands = math.ceil(math.log(miss) / math.log(1 - (percent / 100) ** _KEY_ROWS)) if percent < 100 else 1
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    # A row without an id needs one to be found by; it depends on the text alone and comes after all others.
+    unnamed = F.lit(_UNNAMED).bitwiseOR(F.shiftrightunsigned(F.xxhash64(text_col), 2))
+    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), unnamed).alias("doc_id"), F.col(text_col).alias("text"))
     schema = "doc_id long, n_shingles long, set_id long, found "
     signed = write_once(texts.mapInArrow(_signatures(width, bands, False), schema + "array<long>"), "signatures")
 
@@ -229,6 +232,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "set_id", "first_id", F.coalesce("component", "set_id").alias("component"))
     lowest = grouped.groupBy("component").agg(F.min("first_id").alias("lowest"))
     classes = grouped.join(lowest, "component").select("set_id", "lowest")
+    named = lambda number: F.when(number < _UNNAMED, number)
     return signed.select("doc_id", "n_shingles", "set_id").join(
         classes, (F.col("n_shingles") > 0) & (signed["set_id"] == classes["set_id"]), "left").select(
-        "doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"))
+        named(F.col("doc_id")).alias("doc_id"), "n_shingles", named(F.coalesce("lowest", "doc_id")).alias("component_id"))

@@ -40,12 +40,14 @@ def search_blocks(vectors: DataFrame, is_query: Column, search: BlockSearch, k:
     searches one block for one group and returns ``k`` rows a query. Of equal
     vectors, which score alike, only the ``k + 1`` with the smallest ids can be
     among a query's results, its own row aside, so the others are not searched.
+    A repeated row counts once, as a query and as a result.
     """
     prepare_session(vectors.sparkSession)
     vectors = write_once(vectors, "vectors")
     alike = Window.partitionBy("vector").orderBy("vec_id")
-    kept = vectors.withColumn("_n", F.row_number().over(alike)).filter(F.col("_n") <= k + 1).drop("_n")
-    queries = vectors.filter(is_query)
+    kept = vectors.withColumn("_n", F.dense_rank().over(alike)).filter(F.col("_n") <= k + 1).drop("_n").dropDuplicates(
+        ["vec_id", "vector"])
+    queries = vectors.filter(is_query).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     blocks, groups = max(1, -(-vectors.count() // block_rows)), max(1, -(-queries.count() // group_rows))
     spread = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))

@@ -43,6 +43,13 @@ def test_nearest_neighbours_recall_and_scores(vectors):
     assert len(got) == len(true) and np.mean([pair in found for pair in true]) >= 0.9
 
 
+def test_repeated_rows_count_once(vectors):
+    _, table = vectors
+    twice = table.union(table.filter("vec_id % 3 = 0 or vec_id % 50 = 0"))
+    for search in (lambda t: top_inner_products(t, F.col("vec_id") % 50 == 0), lambda t: nearest_neighbours(t, F.col("vec_id") % 50 == 0)):
+        assert sorted(map(tuple, search(twice).collect())) == sorted(map(tuple, search(table).collect()))
+
+
 def test_search_in_few_or_no_vectors(vectors):
     _, table = vectors
     assert top_inner_products(table.limit(0), F.lit(True)).count() == 0

@@ -61,6 +61,14 @@ def test_near_duplicates_equal_all_pairs(docs, width, percent, tile_shingles):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_near_duplicates_meet_through_a_row_without_id(spark):
+    text = lambda a, b: " ".join(f"w{i}" for i in range(a, b))
+    rows = [(10, text(1, 21)), (None, text(2, 22)), (11, text(4, 24)), (12, text(50, 60)), (None, text(70, 90)), (None, text(71, 90)), (None, None)]
+    got = shingle_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=1, percent=80).collect()
+    assert sorted(((r.doc_id or 0, r.n_shingles, r.component_id) for r in got), key=str) == sorted([
+        (10, 20, 10), (0, 20, 10), (11, 20, 10), (12, 10, 12), (0, 20, None), (0, 19, None), (0, 0, None)], key=str)
+
+
 def test_near_duplicates_of_nothing(docs):
     assert shingle_join.near_duplicates(docs.limit(0)).count() == 0
 
