@@ -13,7 +13,7 @@ def test_credit_evaluation_is_stored_and_requests_explained(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     row = models.evaluate_credit_model(spark, root).first()
     assert row.auc_roc > 0.9 and 0 <= row.calibration_error <= 1
-    stored = spark.read.parquet(os.path.join(models._folder(spark, "credit_evaluation", root), "table"))
+    stored = spark.read.parquet(os.path.join(models.ledger_folder(spark, "credit_evaluation", root), "table"))
     assert [r.brier_score for r in stored.collect()] == [pytest.approx(row.brier_score)]
     explained = models.explain_credit_requests(spark, root).collect()
     scores = {r.request_id: r.risk_score for r in models.score_credit_model(spark, root).collect()}
