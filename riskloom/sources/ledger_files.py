@@ -44,7 +44,8 @@ def parse_ledger_files(files: DataFrame) -> DataFrame:
         "path", "start", F.posexplode(_data_lines()).alias("at", "line"))
     raw = ", ".join(f"{c} string" for c in LEDGER_CSV_COLUMNS) + ", malformed string"
     fields = F.from_csv("line", raw, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed", "escape": '"'})
-    parsed = lines.withColumn("f", fields)
+    # As a generator's output, or a filter on the columns would parse the line anew for each use of them.
+    parsed = lines.withColumn("f", F.explode(F.array(fields)))
     bad, values = F.col("f.malformed").isNotNull(), {}
     for name in LEDGER_CSV_COLUMNS:
         kind = SCHEMAS["bank_txns"][name].dataType
