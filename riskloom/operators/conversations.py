@@ -75,13 +75,12 @@ def previous_messages(usable: DataFrame, k: int, rows_per_bucket: int = 10_000)
     bucket, joined back on (user, bucket).
     """
     item = F.struct(F.col("seq"), F.col("message").alias("m"), reply(F.col("message")).alias("r"))
-    usable = materialize(usable)
-    buckets = -(-usable.count() // rows_per_bucket)
-    rng = usable.agg(F.min("seq").alias("_lo"), F.max("seq").alias("_hi"))
+    rng = usable.agg(F.min("seq").alias("_lo"), F.max("seq").alias("_hi"),
+                     F.ceil(F.count(F.lit(1)) / rows_per_bucket).cast("double").alias("_buckets"))
     width = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
     # one-row broadcast
     m = usable.crossJoin(F.broadcast(rng)).withColumn(
-        "_b", F.floor((F.col("seq") - F.col("_lo")).cast("double") * F.lit(float(buckets)) / width))
+        "_b", F.floor((F.col("seq") - F.col("_lo")).cast("double") * F.col("_buckets") / width))
     w_in = Window.partitionBy("user_id", "_b").orderBy("seq")
     m = materialize(m.withColumn("_item", item).withColumn(
         "_prev_in", F.collect_list("_item").over(w_in.rowsBetween(-k, -1))))
@@ -96,7 +95,7 @@ def previous_messages(usable: DataFrame, k: int, rows_per_bucket: int = 10_000)
     both = F.concat(F.coalesce(F.col("_carry"), F.array().cast(joined.schema["_prev_in"].dataType)),
                     F.col("_prev_in"))
     prev = F.slice(both, F.greatest(F.size(both) - F.lit(k - 1), F.lit(1)), k)
-    return joined.withColumn("_prev", prev).drop("_lo", "_hi", "_b", "_item", "_prev_in", "_carry")
+    return joined.withColumn("_prev", prev).drop("_lo", "_hi", "_buckets", "_b", "_item", "_prev_in", "_carry")
 
 
 def conversation_context(messages: DataFrame, n: int = CONTEXT_TURNS) -> DataFrame:
