@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import round_half_even
@@ -12,23 +14,32 @@ from riskloom.operators.credit import with_daily_rates
 TOTALS = "nameOrig string, n bigint, total double, spread double, step_min int, step_max int, frauds bigint"
 
 
-def payer_totals(rows: DataFrame) -> DataFrame:
-    """``TOTALS`` of the ledger ``rows``; those without payer or step don't count."""
-    return rows.filter("nameOrig is not null and step is not null").groupBy("nameOrig").agg(
+def payer_totals(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``TOTALS`` of the ledger ``rows`` for each value of ``by``; those without payer or step don't count."""
+    return rows.filter("nameOrig is not null and step is not null").groupBy(*by, "nameOrig").agg(
         F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"), (F.var_pop("amount") * F.count(F.lit(1))).alias("spread"),
         F.min("step").alias("step_min"), F.max("step").alias("step_max"), F.sum(F.col("isFraud").cast("long")).alias("frauds"))
 
 
-def add_totals(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The totals of the rows behind ``old`` and ``new`` together."""
-    a, b = old.alias("a"), new.alias("b")
-    both = lambda c: F.coalesce(f"a.{c}", F.lit(0)) + F.coalesce(f"b.{c}", F.lit(0))
-    apart = F.col("b.total") / F.col("b.n") - F.col("a.total") / F.col("a.n")
-    between = F.coalesce(apart * apart * F.col("a.n") * F.col("b.n") / (F.col("a.n") + F.col("b.n")), F.lit(0.0))
-    return a.join(b, F.col("a.nameOrig") == F.col("b.nameOrig"), "full").select(
-        F.coalesce("a.nameOrig", "b.nameOrig").alias("nameOrig"), both("n").alias("n"), both("total").alias("total"),
-        (both("spread") + between).alias("spread"), F.least("a.step_min", "b.step_min").alias("step_min"),
-        F.greatest("a.step_max", "b.step_max").alias("step_max"), both("frauds").alias("frauds"))
+def running_totals(parts: DataFrame) -> DataFrame:
+    """Totals as they stood after each part, from the totals of every part alone.
+
+    ``parts`` has ``TOTALS`` and ``since``, the part's number. A payer's row holds from
+    ``since`` until just before ``until``, which is null for the row that still holds."""
+    payer = Window.partitionBy("nameOrig")
+    order = payer.orderBy("since")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    # Squares are taken around the payer's own mean, so that large amounts don't swamp small differences.
+    centre = F.sum("total").over(payer) / F.sum("n").over(payer)
+    away = lambda total, n: n * (total / n - F.col("centre")) * (total / n - F.col("centre"))
+    summed = {c: F.sum(c).over(so_far) for c in ("n", "total", "frauds")}
+    return parts.withColumn("centre", centre).select(
+        "nameOrig", *[v.alias(c) for c, v in summed.items()],
+        (F.sum(F.col("spread") + away(F.col("total"), F.col("n"))).over(so_far)).alias("squares"), "centre",
+        F.min("step_min").over(so_far).alias("step_min"), F.max("step_max").over(so_far).alias("step_max"),
+        "since", F.lead("since").over(order).alias("until")).select(
+        "nameOrig", "n", "total", F.greatest(F.col("squares") - away(F.col("total"), F.col("n")), F.lit(0.0)).alias("spread"),
+        "step_min", "step_max", "frauds", "since", "until")
 
 
 def features_from_totals(totals: DataFrame) -> DataFrame:

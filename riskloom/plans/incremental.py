@@ -8,40 +8,57 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.customer_totals import TOTALS, add_totals, features_from_totals, payer_totals
+from riskloom.operators.customer_totals import TOTALS, features_from_totals, payer_totals, running_totals
 from riskloom.operators.daily_payers import summarise_days, trailing_payers
 from riskloom.session import workspace
-from riskloom.sources.ledger_files import parse_ledger_files
+from riskloom.sources.ledger_files import typed_lines
 from riskloom.sources.sinks import finished_writes, path_exists
 from riskloom.sources.tables import is_valid_row, read_ledger, read_table
 
 
-def add_ledger_files(files: DataFrame, target: str, at_once: int = 1000) -> DataFrame:
+ARRIVALS = "path string, file_id long, arrival long"
+
+
+def add_ledger_files(files: DataFrame, target: str, at_once: int = 10_000) -> DataFrame:
     """Add the files not seen before to the customer table in ``target`` and return it.
 
-    Files are known by path and id and taken in that order, at most ``at_once``
-    together. Each step reads the last table of totals and the new files, writes a new
-    table, and last the list of files in it: a step without that list never happened."""
+    Files are known by path and id and arrive in that order. A step takes up to
+    ``at_once`` of them: it reads the last table of totals and the new files, writes the
+    totals as they stand after each of these files (see ``customers_after``), and last
+    the list of files: a step without that list never happened."""
     spark = files.sparkSession
     while True:
         steps = finished_writes(spark, os.path.join(target, "*", "files"))
-        last = os.path.dirname(steps[-1]) if steps else None
-        seen = spark.read.parquet(*steps) if steps else spark.createDataFrame([], "path string, file_id long")
+        seen = spark.read.schema(ARRIVALS).parquet(*steps) if steps else spark.createDataFrame([], ARRIVALS)
         pending = files.select("path", "file_id").join(seen, ["path", "file_id"], "left_anti").distinct()
         chosen = pending.orderBy("path", "file_id").limit(at_once).collect()
-        old = spark.read.parquet(os.path.join(last, "totals")) if last else spark.createDataFrame([], TOTALS)
+        old = (spark.read.parquet(os.path.join(os.path.dirname(steps[-1]), "totals")).filter("until is null").drop("until")
+               if steps else spark.createDataFrame([], TOTALS + ", since long"))
         if not chosen:
             return features_from_totals(old)
-        names = F.broadcast(spark.createDataFrame(chosen, "path string, file_id long"))
-        rows = parse_ledger_files(files.join(names, ["path", "file_id"], "left_semi").dropDuplicates(["path", "file_id"]))
+        first = seen.count()
+        arrivals = spark.createDataFrame([(*name, first + i) for i, name in enumerate(chosen)], ARRIVALS)
+        new = files.join(F.broadcast(arrivals), ["path", "file_id"]).dropDuplicates(["path", "file_id"])
+        rows = typed_lines(new.withColumn("start", F.lit(0))).filter(is_valid_row()).join(F.broadcast(arrivals), ["path", "file_id"])
         step = os.path.join(target, f"{len(steps):08d}-{uuid.uuid4().hex}")
-        add_totals(old, payer_totals(rows.filter(is_valid_row()))).write.parquet(os.path.join(step, "totals"))
-        spark.createDataFrame(chosen, "path string, file_id long").write.parquet(os.path.join(step, "files"))
+        parts = payer_totals(rows, ["arrival"]).withColumnRenamed("arrival", "since")
+        running_totals(old.unionByName(parts)).write.parquet(os.path.join(step, "totals"))
+        arrivals.write.parquet(os.path.join(step, "files"))
+
+
+def customers_after(spark: SparkSession, target: str, arrival: int) -> DataFrame:
+    """The customer table in ``target`` as it stood after the file with the number ``arrival``, from 0."""
+    for files in finished_writes(spark, os.path.join(target, "*", "files")):
+        if spark.read.schema(ARRIVALS).parquet(files).filter(F.col("arrival") == arrival).count():
+            totals = spark.read.parquet(os.path.join(os.path.dirname(files), "totals"))
+            return features_from_totals(totals.filter((F.col("since") <= arrival) & (F.col("until").isNull() | (F.col("until") > arrival))))
+    raise ValueError(f"no file has the number {arrival}")
 
 
 def refresh_customer_features(spark: SparkSession, root: str) -> DataFrame:
-    """Every payer's credit inputs over all ledger files, taken in one after another."""
-    return add_ledger_files(read_table(spark, root, "ledger_files"), workspace(spark, "refresh_customer_features", root), at_once=1)
+    """Every payer's credit inputs over all ledger files, with the table as it stood after each of them."""
+    # Folders of the former layout, which kept only the last table of a step, are not read.
+    return add_ledger_files(read_table(spark, root, "ledger_files"), workspace(spark, "refresh_customer_features", root, "every table"))
 
 
 def add_days(ledger: DataFrame, target: str) -> DataFrame:

@@ -40,22 +40,27 @@ def parse_ledger_files(files: DataFrame) -> DataFrame:
     ledger, or something other than a number, NaN or nothing in a numeric
     column; then its columns are null. Empty fields and NaN are null.
     """
-    lines = files.join(file_starts(files), ["path", "file_id"]).select(
-        "path", "start", F.posexplode(_data_lines()).alias("at", "line"))
+    return typed_lines(files.join(file_starts(files), ["path", "file_id"])).drop("file_id")
+
+
+def typed_lines(files: DataFrame) -> DataFrame:
+    """The rows of ``parse_ledger_files`` with their ``file_id``, for files whose first line has the position ``start``."""
+    lines = files.select("path", "file_id", "start", F.posexplode(_data_lines()).alias("at", "line"))
     raw = ", ".join(f"{c} string" for c in LEDGER_CSV_COLUMNS) + ", malformed string"
     fields = F.from_csv("line", raw, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed", "escape": '"'})
-    # As a generator's output, or a filter on the columns would parse the line anew for each use of them.
+    # As generators' output: otherwise every use of a column, also in later filters, would hold the parsing of the whole line.
     parsed = lines.withColumn("f", F.explode(F.array(fields)))
     bad, values = F.col("f.malformed").isNotNull(), {}
     for name in LEDGER_CSV_COLUMNS:
         kind = SCHEMAS["bank_txns"][name].dataType
-        text = F.nullif(F.col("f")[name], F.lit(""))
+        text = F.col("f")[name]
         if kind in _NUMBER:
-            text = F.nullif(text, F.lit("NaN"))
             values[name] = F.when(text.rlike(_NUMBER[kind]), text.try_cast(kind))
-            bad = bad | (text.isNotNull() & values[name].isNull())
+            bad = bad | (~text.isin("", "NaN") & values[name].isNull())
         else:
-            values[name] = text
-    return parsed.withColumn("bad", bad).select(
-        (F.col("start") + F.col("at")).alias("txn_id"), *[F.when(~F.col("bad"), v).alias(c) for c, v in values.items()],
-        "path", "line", F.when(F.col("bad"), "quarantine").otherwise("valid").alias("status"))
+            values[name] = F.nullif(text, F.lit(""))
+    typed = parsed.select("path", "file_id", "start", "at", "line", F.inline(F.array(
+        F.struct(F.coalesce(bad, F.lit(False)).alias("bad"), *[v.alias(c) for c, v in values.items()]))))
+    return typed.select(
+        (F.col("start") + F.col("at")).alias("txn_id"), *[F.when(~F.col("bad"), F.col(c)).alias(c) for c in values],
+        "path", "file_id", "line", F.when(F.col("bad"), "quarantine").otherwise("valid").alias("status"))

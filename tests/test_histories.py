@@ -41,6 +41,20 @@ def test_customer_table_grows_file_by_file(spark, sf001, tmp_path):
     assert len(list((tmp_path / "customers").iterdir())) == len(names)
 
 
+def test_files_taken_together_leave_the_table_after_each_of_them(spark, sf001, tmp_path):
+    files = read_table(spark, sf001, "ledger_files")
+    target, names = str(tmp_path / "customers"), [r.path for r in files.select("path").orderBy("path", "file_id").collect()]
+    first = files.filter(F.col("path") == names[0])
+    incremental.add_ledger_files(first, target)
+    last = incremental.add_ledger_files(files.unionAll(first), target)
+    assert len(list((tmp_path / "customers").iterdir())) == 2 < len(names)
+    for i in range(len(names)):
+        known = credit.credit_features(parse_ledger_files(files.filter(F.col("path").isin(names[:i + 1]))).filter(is_valid_row()))
+        after = incremental.customers_after(spark, target, i)
+        assert_same_rows([tuple(r) for r in after.collect()], [tuple(r) for r in known.collect()], abs_tol=1.01e-4)
+    assert sorted(last.collect()) == sorted(after.collect())
+
+
 def test_payers_of_any_span_of_days(spark, sf001, tmp_path):
     ledger = read_ledger(spark, sf001)
     early = incremental.trailing_payers(incremental.add_days(ledger.filter("step < 300"), str(tmp_path)), {"weekly": 7}).collect()
