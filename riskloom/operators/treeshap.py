@@ -10,7 +10,8 @@ such a product the Shapley value of feature i is
 with o the known and z the unknown factors, since the integral of
 u^s (1 - u)^(m - 1 - s) is the weight of a coalition of s out of m features. The
 integrand is a polynomial, so Gauss-Legendre quadrature is exact. Leaf paths
-are worked out once per tree and whole batches of rows are evaluated at once.
+are worked out once per tree and for each cell between the tree's thresholds, so
+that a row only has to look up its cell.
 
 Trees come from the saved model's node table; leaf values are scaled by
 twice the tree weight, so attributions are in log-odds (MLlib's probability
@@ -94,19 +95,51 @@ def leaf_paths(tree: dict) -> list[tuple[float, np.ndarray, np.ndarray, np.ndarr
     return out
 
 
-def shap_values(trees: list[dict], rows: np.ndarray, n_features: int) -> np.ndarray:
-    """Shapley values of every row (rows x features)."""
+def path_values(tree: dict, rows: np.ndarray, n_features: int) -> np.ndarray:
+    """Shapley values of every row (rows x features) for one tree, leaf by leaf."""
     phi = np.zeros((len(rows), n_features))
-    for tree in trees:
-        for value, features, low, high, share in leaf_paths(tree):
-            if not len(features):
-                continue
-            points, weights = np.polynomial.legendre.leggauss(len(features) // 2 + 1)
-            u, weights = (points + 1) / 2, weights / 2
-            met = ((rows[:, features] > low) & (rows[:, features] <= high)).astype(float)
-            factors = met[:, :, None] * u + share[:, None] * (1 - u)      # rows x path features x points
-            others = factors.prod(axis=1, keepdims=True) / factors
-            np.add.at(phi.T, features, (value * (met - share) * (others @ weights)).T)
+    for value, features, low, high, share in leaf_paths(tree):
+        if not len(features):
+            continue
+        points, weights = np.polynomial.legendre.leggauss(len(features) // 2 + 1)
+        u, weights = (points + 1) / 2, weights / 2
+        met = ((rows[:, features] > low) & (rows[:, features] <= high)).astype(float)
+        factors = met[:, :, None] * u + share[:, None] * (1 - u)      # rows x path features x points
+        others = factors.prod(axis=1, keepdims=True) / factors
+        phi[:, features] += value * (met - share) * (others @ weights)
+    return phi
+
+
+def cell_values(tree: dict, n_features: int, most: int = 4096) -> tuple[list, np.ndarray] | None:
+    """The tree's thresholds by feature and the Shapley values of each cell between
+    them, or None for a tree with more than ``most`` cells.
+
+    All rows of a cell take the same way at every node, so they share their values."""
+    inner = tree["left"] >= 0
+    cuts = [(int(f), np.unique(tree["thr"][inner & (tree["feat"] == f)])) for f in np.unique(tree["feat"][inner])]
+    if np.prod([len(c) + 1.0 for _, c in cuts]) > most:
+        return None
+    corners = np.meshgrid(*[np.append(c, np.inf) for _, c in cuts], indexing="ij")
+    rows = np.zeros((corners[0].size if cuts else 1, n_features))
+    for (f, _), corner in zip(cuts, corners):
+        rows[:, f] = corner.ravel()
+    return cuts, path_values(tree, rows, n_features)
+
+
+def shap_values(trees: list[dict], rows: np.ndarray, n_features: int, cells: list | None = None) -> np.ndarray:
+    """Shapley values of every row (rows x features); ``cells`` are the trees' ``cell_values``, if known."""
+    phi = np.zeros((len(rows), n_features))
+    columns = np.ascontiguousarray(rows.T)
+    for tree, known in zip(trees, cells or [cell_values(t, n_features) for t in trees]):
+        if known is None:
+            phi += path_values(tree, rows, n_features)
+            continue
+        cell = np.zeros(len(rows), dtype=np.int64)
+        for f, cuts in known[0]:
+            cell *= len(cuts) + 1
+            for cut in cuts:
+                cell += ~(columns[f] <= cut)
+        phi += known[1][cell]
     return phi
 
 
@@ -115,17 +148,17 @@ def explain(df: DataFrame, trees: list[dict], features: Sequence[str], keep: Seq
     the ensemble's expected value, in log-odds."""
     spark = df.sparkSession
     ship_library(spark)
-    shared = spark.sparkContext.broadcast(trees)
     feats = list(features)
+    shared = spark.sparkContext.broadcast((trees, [cell_values(t, len(feats)) for t in trees]))
     base = expected_value(trees)
     out_schema = ", ".join([f"`{c}` {df.schema[c].dataType.simpleString()}" for c in keep]
                            + [f"`shap_{f}` double" for f in feats] + ["expected_value double"])
 
     def run(batches):
-        ens = shared.value
+        ens, cells = shared.value
         for pdf in batches:
             X = pdf[feats].to_numpy(dtype=float)
-            rows = shap_values(ens, X, len(feats))
+            rows = shap_values(ens, X, len(feats), cells)
             out = pd.DataFrame({c: pdf[c] for c in keep})
             for j, f in enumerate(feats):
                 out[f"shap_{f}"] = rows[:, j]

@@ -79,3 +79,8 @@ def test_shapley_values_equal_the_sum_over_coalitions():
             exact = sum(factorial(k) * factorial(2 - k) / 6 * (expected(0, row, {*s, i}) - expected(0, row, set(s)))
                         for k in range(3) for s in itertools.combinations(others, k))
             assert abs(values[i] - exact) < 1e-12
+        assert np.allclose(treeshap.path_values(tree, row[None], 3), values, atol=1e-12)
+    # The inner nodes of this tree cut its features at 2, 1 and 1 places.
+    cuts, cells = treeshap.cell_values(tree, 3)
+    assert [len(c) for _, c in cuts] == [2, 1, 1] and cells.shape == (12, 3) and treeshap.cell_values(tree, 3, most=11) is None
+    assert np.allclose(treeshap.shap_values([tree], rows, 3, [None]), got, atol=1e-12)
