@@ -84,3 +84,10 @@ def test_shapley_values_equal_the_sum_over_coalitions():
     cuts, cells = treeshap.cell_values(tree, 3)
     assert [len(c) for _, c in cuts] == [2, 1, 1] and cells.shape == (12, 3) and treeshap.cell_values(tree, 3, most=11) is None
     assert np.allclose(treeshap.shap_values([tree], rows, 3, [None]), got, atol=1e-12)
+
+
+def test_training_rows_go_to_no_more_tasks_than_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    parts = lambda n, **limits: models.spread(spark.range(n), **limits).rdd.getNumPartitions()
+    assert parts(10) == 2 and parts(37_500) == 3 and parts(1_000_000) == cores
+    assert parts(1_000_000, most_rows=10_000) == 100
