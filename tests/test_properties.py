@@ -61,3 +61,19 @@ def test_cardinality_profile_matches_brute_force(spark, data_dir):
                 assert listed == sorted(vals), c
             else:
                 assert listed is None, c
+
+
+def test_cardinality_counts_equal_values_once_with_short_keys(spark):
+    import datetime
+    from riskloom.operators import profile
+    at = lambda hour: datetime.datetime(2024, 10, 27, hour, 30, tzinfo=datetime.timezone.utc)
+    rows = [(0.0, "a", at(0)), (-0.0, "A", at(1)), (float("nan"), "a ", at(1)), (None, None, None), (1e-300, "", at(2))]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")       # 02:30 comes twice on that day
+    try:
+        df = spark.createDataFrame(rows, "x double, t string, at timestamp")
+        got = {r["column"]: (r.n_distinct, r["values"]) for r in profile.cardinality_profile(df).collect()}
+        assert got == {"x": (2, None), "t": (4, ["", "A", "a", "a "]), "at": (3, None)}
+        assert profile.value_pairs(df, ["x", "t", "at"]).columns == ["at", "value"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
