@@ -91,3 +91,21 @@ def test_training_rows_go_to_no_more_tasks_than_cores(spark):
     parts = lambda n, **limits: models.spread(spark.range(n), **limits).rdd.getNumPartitions()
     assert parts(10) == 2 and parts(37_500) == 3 and parts(1_000_000) == cores
     assert parts(1_000_000, most_rows=10_000) == 100
+
+
+def test_trees_are_boosted_on_stored_vectors(spark, monkeypatch):
+    seen = []
+
+    class Watched(models.GBTClassifier):
+        def _fit(self, dataset):
+            seen.append((dataset.columns, dataset._jdf.queryExecution().logical().toString()))
+            return super()._fit(dataset)
+
+    monkeypatch.setattr(models, "GBTClassifier", Watched)
+    df, params = _data(spark), models.BoostParams(trees=4, depth=2, rate=0.3, positive_weight=3.0)
+    pipeline = models.tree_model_pipeline(["x1", "x2", "x3"], "y", params)
+    model, _ = models.fit(pipeline, df, "y", params)
+    (columns, plan), = seen
+    assert columns == ["features", "y", "weight"] and "LogicalRDD" in plan and "Project" not in plan
+    whole = pipeline.fit(models.with_class_weight(models.spread(df), "y", 3.0))
+    assert models.booster(model).toDebugString.split("\n")[1:] == models.booster(whole).toDebugString.split("\n")[1:]
