@@ -10,6 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from riskloom.operators import models, treeshap
+from riskloom.plans import models as jobs
 
 
 def _data(spark, n=400):
@@ -109,3 +110,11 @@ def test_trees_are_boosted_on_stored_vectors(spark, monkeypatch):
     assert columns == ["features", "y", "weight"] and "LogicalRDD" in plan and "Project" not in plan
     whole = pipeline.fit(models.with_class_weight(models.spread(df), "y", 3.0))
     assert models.booster(model).toDebugString.split("\n")[1:] == models.booster(whole).toDebugString.split("\n")[1:]
+
+
+def test_fraud_preparation_reads_the_ledger_once(spark, data_dir):
+    features, threshold = jobs._fraud_clean(spark, f"{data_dir}/sf0.001")
+    plan = features._jdf.queryExecution().logical().toString()
+    assert "LogicalRDD" in plan and "parquet" not in plan
+    again, _ = jobs._fraud_clean(spark, f"{data_dir}/sf0.001", threshold)
+    assert features.count() == again.count() and features.exceptAll(again).isEmpty()
