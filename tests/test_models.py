@@ -2,7 +2,9 @@
 
 import math
 import os
+import shutil
 import tempfile
+import threading
 
 import numpy as np
 import pytest
@@ -118,3 +120,21 @@ def test_fraud_preparation_reads_the_ledger_once(spark, data_dir):
     assert "LogicalRDD" in plan and "parquet" not in plan
     again, _ = jobs._fraud_clean(spark, f"{data_dir}/sf0.001", threshold)
     assert features.count() == again.count() and features.exceptAll(again).isEmpty()
+
+
+def test_both_models_of_the_metrics_table_are_trained_at_once(spark, data_dir, tmp_path, monkeypatch):
+    shutil.copy(f"{data_dir}/sf0.001/bank_txns.parquet", tmp_path)
+    # Predictions made up for the test.
+    scored = spark.createDataFrame([(1, 0.9, 1), (0, 0.2, 0), (0, 0.7, 1)], "label int, probability double, prediction int")
+    both = threading.Barrier(2, timeout=60)
+
+    def trained(name):
+        def job(spark, root):
+            both.wait()
+            jobs._record_metrics(spark, root, models.metrics_row(spark, scored, name, "v", 3, 1, 1.0))
+        return job
+
+    monkeypatch.setattr(jobs, "fraud_artifacts", trained("fraud"))
+    monkeypatch.setattr(jobs, "credit_artifacts", trained("credit"))
+    rows = jobs.model_metrics(spark, str(tmp_path)).collect()
+    assert sorted((r.model_name, r.auc_score) for r in rows) == [("credit", 1.0), ("fraud", 1.0)]
